@@ -1,0 +1,18 @@
+"""Broadcasting lookup tables only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (metros, rates, tiers, routes) are small fixed dimensions.  They are
+# broadcast only after counting confirms it; beyond this many rows the join is left
+# to the planner (sort-merge, or a runtime broadcast chosen by adaptive execution).
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``limit`` rows, else ``df`` unchanged."""
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
