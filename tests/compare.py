@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -38,6 +39,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(value, digits: int):
     if value is None:
         return None
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
