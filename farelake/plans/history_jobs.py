@@ -153,3 +153,10 @@ SELECT search_id, pass_no, arrival_no,
        CAST(CAST(timezone('America/New_York', min(fetched_at)) AS TIMESTAMP) AS DATE) AS snapshot_date
 FROM payloads GROUP BY ALL
 """
+
+
+def run_load_search_file(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the raw search lines table into typed searches and rejects with reasons."""
+    from farelake.sources.search_csv import validate_search_lines
+
+    return validate_search_lines(read_table(spark, root, "search_lines"))
