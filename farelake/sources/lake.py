@@ -36,14 +36,16 @@ def write_days(df: DataFrame, root: str) -> None:
 
     Dynamic partition overwrite stages the new files and swaps each touched day at
     job commit, so other days are never rewritten and a failed job leaves the old
-    day in place.  Rows are range-partitioned on the search key: one task writes a
+    day in place.  Rows are range-partitioned on the search key (the key columns
+    the table has): one task writes a
     contiguous key range, so a large day is spread over many tasks (no single task
     per day) while each file stays sorted by search and Parquet row-group
     statistics prune route filters.
     """
+    cluster = [c for c in SEARCH_KEY if c in df.columns]
     (
-        df.repartitionByRange(*SEARCH_KEY)
-        .sortWithinPartitions(*SEARCH_KEY)
+        df.repartitionByRange(*cluster)
+        .sortWithinPartitions(*cluster)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
