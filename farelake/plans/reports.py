@@ -155,3 +155,28 @@ def run_redact_search_records(spark: SparkSession, root: str, salt: str = REDACT
 
 def run_collection_run_report(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.collection_run_report(read_table(spark, root, "search_records"), read_table(spark, root, "run_log"))
+
+
+def calendar_period(spark: SparkSession, root: str):
+    """First and last day of the collected period (from the search records), as scalar subqueries."""
+    from pyspark.sql import functions as F
+
+    records = read_table(spark, root, "search_records")
+    return records.select(F.min("snapshot_date")).scalar(), records.select(F.max("snapshot_date")).scalar()
+
+
+def run_plan_expected_searches(spark: SparkSession, root: str) -> DataFrame:
+    """The search calendar over the collected period, from the routes and tiers tables."""
+    from farelake.operators import calendar
+
+    first, last = calendar_period(spark, root)
+    return calendar.expected_searches(read_table(spark, root, "routes"), read_table(spark, root, "tiers"), first, last)
+
+
+def run_daily_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Projected load of the calendar over the collected period, priced with measured route costs."""
+    from farelake.operators import calendar
+
+    first, last = calendar_period(spark, root)
+    expected = calendar.expected_searches(read_table(spark, root, "routes"), read_table(spark, root, "tiers"), first, last)
+    return calendar.daily_workload(expected, telemetry.route_costs(read_table(spark, root, "search_records")))
