@@ -180,3 +180,14 @@ def run_daily_workload(spark: SparkSession, root: str) -> DataFrame:
     first, last = calendar_period(spark, root)
     expected = calendar.expected_searches(read_table(spark, root, "routes"), read_table(spark, root, "tiers"), first, last)
     return calendar.daily_workload(expected, telemetry.route_costs(read_table(spark, root, "search_records")))
+
+
+# Day from which BUY/WAIT calls are made; earlier days train the model.
+FORECAST_CUTOFF = "2026-12-01"
+
+
+def run_buy_wait_model(spark: SparkSession, root: str, cutoff: str = FORECAST_CUTOFF) -> DataFrame:
+    """Learned BUY/WAIT calls for every trip and day from ``cutoff`` on."""
+    from farelake.operators import forecast
+
+    return forecast.buy_wait_calls(read_table(spark, root, "fares"), cutoff)
