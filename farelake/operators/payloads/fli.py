@@ -121,3 +121,10 @@ SELECT search_id, arrival_no, position,
   CAST(json_extract(combo, '$[1].duration') AS INTEGER) AS return_duration_min
 FROM x WHERE json_array_length(combo) = 2
 """
+
+
+def fli_offers(pairs: DataFrame) -> DataFrame:
+    """Two-leg combinations in the offer layout."""
+    return pairs.withColumn("site", F.lit("fli")).withColumn("booking_provider", F.lit("")).withColumn(
+        "currency", F.coalesce("currency", F.lit("USD"))
+    )

@@ -65,3 +65,24 @@ def publish_snapshot(df: DataFrame, root: str, day: str | dt.date) -> DataFrame:
         return day_rows.limit(0)
     write_days(day_rows, root)
     return scan_snapshots(df.sparkSession, root, day)
+
+
+def replace_searches(incoming: DataFrame, root: str, staging: str) -> None:
+    """Merge incoming searches into the lake: every incoming search key replaces all its older rows.
+
+    Only the days the incoming rows touch are rewritten.  They are assembled in
+    ``staging`` first (a folder this job owns), so the lake is never overwritten
+    while it is being read, and the swap is a dynamic partition overwrite.
+    """
+    from farelake.operators.history import replace_snapshot
+
+    spark = incoming.sparkSession
+    days = incoming.select("snapshot_date").distinct()
+    try:
+        current = scan_snapshots(spark, root).join(days, ["snapshot_date"], "left_semi")
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        current = spark.createDataFrame([], FARES_SCHEMA)
+    replace_snapshot(current, incoming.select(*FARE_COLUMNS)).write.mode("overwrite").parquet(staging)
+    write_days(spark.read.schema(FARES_SCHEMA).parquet(staging), root)
