@@ -161,8 +161,10 @@ def calendar_period(spark: SparkSession, root: str):
     """First and last day of the collected period (from the search records), as scalar subqueries."""
     from pyspark.sql import functions as F
 
-    records = read_table(spark, root, "search_records")
-    return records.select(F.min("snapshot_date")).scalar(), records.select(F.max("snapshot_date")).scalar()
+    period = read_table(spark, root, "search_records").select(
+        F.struct(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
+    ).scalar()
+    return period["first"], period["last"]
 
 
 def run_plan_expected_searches(spark: SparkSession, root: str) -> DataFrame:
