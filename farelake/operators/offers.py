@@ -140,17 +140,36 @@ def filter_constraints(offers: DataFrame, searches: DataFrame, leg: str | None =
     return offers.join(rules, condition & passes_search(leg), "left_semi")
 
 
-def constraint_counts(offers: DataFrame, searches: DataFrame) -> DataFrame:
-    """Kept and dropped offer counts per route key, for collection diagnostics."""
-    kept = filter_constraints(offers, searches).groupBy(*ROUTE_KEY).agg(F.count(F.lit(1)).alias("rows_kept"))
-    total = offers.groupBy(*ROUTE_KEY).agg(F.count(F.lit(1)).alias("rows"))
+def constraint_counts(offers: DataFrame, searches: DataFrame, by_day: bool = False) -> DataFrame:
+    """Offers kept and dropped by their search's filters, per route key (and day).
+
+    Only route keys with a search definition are counted.  Kept and total counts
+    are two partial aggregates joined on the (small) key set.
+    """
+    keys = (["snapshot_date"] if by_day else []) + ROUTE_KEY
+    defined = searches.select(*ROUTE_KEY).distinct()
+    candidates = offers.join(defined, ROUTE_KEY, "left_semi")
+    total = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    kept = filter_constraints(candidates, searches).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_kept"))
     return (
-        total.join(kept, ROUTE_KEY, "left")
-        .withColumn("rows_kept", F.coalesce("rows_kept", F.lit(0)))
+        total.join(kept, keys, "left")
+        .withColumn("rows_kept", F.coalesce("rows_kept", F.lit(0)).cast("bigint"))
         .withColumn("rows_dropped_by_filters", F.col("rows") - F.col("rows_kept"))
     )
 
 
+FILTER_DROP_COUNTS_SQL = """
+WITH c AS (SELECT f.* FROM fares f WHERE EXISTS (
+  SELECT 1 FROM searches s WHERE s.site = f.site AND s.origin = f.origin AND s.destination = f.destination
+    AND s.depart_date = f.depart_date AND s.return_date = f.return_date)),
+t AS (SELECT snapshot_date, site, origin, destination, depart_date, return_date, count(*) AS rows FROM c GROUP BY ALL),
+k AS (SELECT snapshot_date, site, origin, destination, depart_date, return_date, count(*) AS rows_kept
+      FROM ({kept}) GROUP BY ALL)
+SELECT t.*, coalesce(k.rows_kept, 0) AS rows_kept, t.rows - coalesce(k.rows_kept, 0) AS rows_dropped_by_filters
+FROM t LEFT JOIN k USING (snapshot_date, site, origin, destination, depart_date, return_date)
+"""
+
+
 def daily_rates(rates: DataFrame) -> DataFrame:
     """One usable rate per day: NULL and zero rates are not usable."""
     usable = F.when(F.col("usd_per_eur") != 0, F.col("usd_per_eur"))
@@ -203,3 +222,5 @@ WHERE EXISTS (
          f.return_date + to_minutes(s.return_landing.start_min) AND
          f.return_date + to_minutes(s.return_landing.end_min), false)))
 """
+
+FILTER_DROP_COUNTS_SQL = FILTER_DROP_COUNTS_SQL.replace("{kept}", FILTER_SEARCH_CONSTRAINTS_SQL)

@@ -9,10 +9,27 @@ PAYLOAD_KEY = ["search_id", "pass_no", "arrival_no"]
 
 
 def site_payloads(payloads: DataFrame, *sites: str) -> DataFrame:
-    """Payloads of the given sites with archived copies removed (copies share search, pass and arrival)."""
+    """Payloads of the given sites with archived copies removed (copies share search, pass and arrival).
+
+    This moves whole bodies through a shuffle; jobs that only need a few fields of
+    each body use :func:`parsed_once` instead.
+    """
     return payloads.where(F.col("site").isin(*sites)).dropDuplicates(PAYLOAD_KEY)
 
 
+def parsed_once(payloads: DataFrame, sites: tuple[str, ...], *fields: Column) -> DataFrame:
+    """Small parsed projections of each body, archived copies removed after parsing.
+
+    Bodies are parsed where they lie and only the extracted fields are shuffled to
+    drop copies, so a large archive never moves its bodies across the cluster.
+    """
+    return (
+        payloads.where(F.col("site").isin(*sites))
+        .select("search_id", "site", "pass_no", "arrival_no", *fields)
+        .dropDuplicates(PAYLOAD_KEY)
+    )
+
+
 def is_json_object(body: Column) -> Column:
     """Whether a body is a complete JSON object (challenge pages and cut-off bodies are not)."""
     return F.ltrim(body).startswith("{") & F.try_parse_json(body).isNotNull()

@@ -160,3 +160,8 @@ def run_load_search_file(spark: SparkSession, root: str) -> DataFrame:
     from farelake.sources.search_csv import validate_search_lines
 
     return validate_search_lines(read_table(spark, root, "search_lines"))
+
+
+def run_filter_drop_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per search definition and day: stored offers kept and dropped by the search's own filters."""
+    return offers.constraint_counts(read_table(spark, root, "fares"), read_table(spark, root, "searches"), by_day=True)
