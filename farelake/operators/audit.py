@@ -88,12 +88,28 @@ def _search_label() -> Column:
     )
 
 
-def audit_coverage(fares: DataFrame, records: DataFrame, examples: int = 5) -> DataFrame:
+def audit_coverage(
+    fares: DataFrame,
+    records: DataFrame,
+    examples: int = 5,
+    since: str | None = None,
+    last_days: int | None = None,
+    every_expected_day: bool = False,
+) -> DataFrame:
     """Per snapshot day in the history: searches attempted against searches stored.
 
     ``serious`` flags a shortfall above max(2, 5% of expected, rounded half-even);
-    ``first_missing`` lists a few missing searches by travel dates.
+    ``first_missing`` lists a few missing searches by travel dates.  ``since``
+    and ``last_days`` limit the days checked; ``every_expected_day`` also checks
+    days that have expected searches but no stored rows at all.
     """
+    if since is not None:
+        fares = fares.where(F.col("snapshot_date") >= F.lit(since).cast("date"))
+        records = records.where(F.col("snapshot_date") >= F.lit(since).cast("date"))
+    if last_days is not None:
+        first_day = F.date_sub(fares.select(F.max("snapshot_date")).scalar(), last_days - 1)
+        fares = fares.where(F.col("snapshot_date") >= first_day)
+        records = records.where(F.col("snapshot_date") >= first_day)
     expected = records.select(*SEARCH_KEY).distinct()
     found = fares.select(*SEARCH_KEY).distinct()
     matched = expected.join(found, SEARCH_KEY, "inner").groupBy("snapshot_date").agg(
@@ -111,6 +127,8 @@ def audit_coverage(fares: DataFrame, records: DataFrame, examples: int = 5) -> D
         .select("snapshot_date", F.transform("items", lambda x: x["label"]).alias("first_missing"))
     )
     days = fares.select("snapshot_date").distinct()
+    if every_expected_day:
+        days = days.unionByName(expected.select("snapshot_date")).distinct()
     report = (
         days.join(expected_n, ["snapshot_date"], "left")
         .join(found_n, ["snapshot_date"], "left")
@@ -156,8 +174,12 @@ FROM c LEFT JOIN fm ON fm.snapshot_date = c.snapshot_date
 """
 
 
-def audit_null_rates(fares: DataFrame) -> DataFrame:
-    """Latest snapshot: NULL share per column and whether it breaks that column's limit."""
+def audit_null_rates(fares: DataFrame, absent_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Latest snapshot: NULL share per column and whether it breaks that column's limit.
+
+    ``absent_columns`` are columns the stored files do not have at all (see
+    :func:`farelake.sources.lake.stored_columns`): they are reported, never failed.
+    """
     latest = latest_snapshot(fares)
     wide = latest.agg(
         F.count(F.lit(1)).alias("__rows"),
@@ -171,6 +193,8 @@ def audit_null_rates(fares: DataFrame) -> DataFrame:
     failed = F.when(threshold.isNotNull(), share > threshold).otherwise(
         (share >= ALWAYS_NULL_SHARE) & ~conditional
     )
+    if absent_columns:
+        failed = F.when(F.col("column_name").isin(*absent_columns), F.lit(False)).otherwise(failed)
     return long.select("column_name", share.alias("null_share"), threshold.alias("threshold"), failed.alias("failed"))
 
 

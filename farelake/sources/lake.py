@@ -31,6 +31,11 @@ def scan_snapshots(
     return df
 
 
+def stored_columns(spark: SparkSession, root: str) -> list[str]:
+    """The columns the lake's files actually hold (merged across files of all ages)."""
+    return spark.read.option("mergeSchema", True).parquet(root).columns
+
+
 def write_days(df: DataFrame, root: str) -> None:
     """Write rows into the lake, replacing exactly the day partitions present in ``df``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.operators import audit as Q
 from farelake.schemas import FARES_SCHEMA
@@ -103,3 +104,20 @@ def test_reseller_rows_count_once_per_itinerary(spark):
     shape = Q.audit_shape(spark.createDataFrame(rows, FARES_SCHEMA)).collect()[0]
     assert shape["distinct_itineraries"] == 2
     assert shape["rows_per_itinerary"] == 2.5
+
+
+def test_coverage_window_options(spark, sf_dir):
+    fares, records = read_table(spark, sf_dir, "fares"), read_table(spark, sf_dir, "search_records")
+    full = {r["snapshot_date"]: r for r in Q.audit_coverage(fares, records).collect()}
+    last = {r["snapshot_date"]: r for r in Q.audit_coverage(fares, records, last_days=3).collect()}
+    assert len(last) == 3 and all(full[d]["expected"] == r["expected"] for d, r in last.items())
+    since = Q.audit_coverage(fares, records, since="2026-12-01").collect()
+    assert all(r["snapshot_date"] >= dt.date(2026, 12, 1) for r in since)
+    every = Q.audit_coverage(fares, records, every_expected_day=True).count()
+    assert every >= len(full)
+
+
+def test_absent_columns_are_reported_not_failed(spark, sf_dir):
+    fares = read_table(spark, sf_dir, "fares").withColumn("outbound_equipment", F.lit(None).cast("string"))
+    rows = {r["column_name"]: r for r in Q.audit_null_rates(fares, absent_columns=("outbound_equipment",)).collect()}
+    assert rows["outbound_equipment"]["null_share"] == 1.0 and rows["outbound_equipment"]["failed"] is False
