@@ -88,6 +88,33 @@ def _search_label() -> Column:
     )
 
 
+# Buckets a day's missing searches are spread over before the few earliest are picked.
+MISSING_BUCKETS = 64
+
+
+def _first_missing(missing: DataFrame, examples: int) -> DataFrame:
+    """The few earliest missing searches per day, as labels, without ranking a whole day in one task.
+
+    Missing searches are first ranked within hash buckets of a day, keeping a few
+    per bucket; the day's final pick ranks only those candidates.
+    """
+    order = [F.asc_nulls_last(c) for c in ["depart_date", "return_date", "site", "origin", "destination"]]
+    bucket = F.pmod(F.xxhash64(*ROUTE_KEY), F.lit(MISSING_BUCKETS))
+    candidates = (
+        missing.withColumn("__bucket", bucket)
+        .withColumn("__rank", F.row_number().over(Window.partitionBy("snapshot_date", "__bucket").orderBy(*order)))
+        .where(F.col("__rank") <= examples)
+    )
+    picked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("snapshot_date").orderBy(*order))).where(
+        F.col("rank") <= examples
+    )
+    return (
+        picked.groupBy("snapshot_date")
+        .agg(F.array_sort(F.collect_list(F.struct("rank", _search_label().alias("label")))).alias("items"))
+        .select("snapshot_date", F.transform("items", lambda x: x["label"]).alias("first_missing"))
+    )
+
+
 def audit_coverage(
     fares: DataFrame,
     records: DataFrame,
@@ -118,14 +145,7 @@ def audit_coverage(
     expected_n = expected.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("expected"))
     found_n = found.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("found"))
     missing = expected.join(found, SEARCH_KEY, "left_anti")
-    by_dates = Window.partitionBy("snapshot_date").orderBy(*[F.asc_nulls_last(c) for c in ["depart_date", "return_date", "site", "origin", "destination"]])
-    first_missing = (
-        missing.withColumn("rank", F.row_number().over(by_dates))
-        .where(F.col("rank") <= examples)
-        .groupBy("snapshot_date")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", _search_label().alias("label")))).alias("items"))
-        .select("snapshot_date", F.transform("items", lambda x: x["label"]).alias("first_missing"))
-    )
+    first_missing = _first_missing(missing, examples)
     days = fares.select("snapshot_date").distinct()
     if every_expected_day:
         days = days.unionByName(expected.select("snapshot_date")).distinct()

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.schemas import TRIP_KEY
+from farelake.session import checkpoint_dir
 
 HORIZON_DAYS = 7
 FEATURES = [
@@ -97,7 +98,10 @@ def buy_wait_calls(
 ) -> DataFrame:
     """BUY/WAIT calls with the probability of BUY for every example on or after ``cutoff``."""
     cutoff_date = dt.date.fromisoformat(str(cutoff))
-    examples = labelled_examples(trip_series(fares), horizon)
+    # Several fits and scores reuse the examples: cut their lineage once, into the
+    # shared checkpoint folder, instead of recomputing them from the fares each time.
+    checkpoint_dir(fares.sparkSession)
+    examples = labelled_examples(trip_series(fares), horizon).checkpoint()
     train = examples.where(F.col("snapshot_date") < F.lit(cutoff_date))
     test = examples.where(F.col("snapshot_date") >= F.lit(cutoff_date))
     # The majority label of the training examples, as one number.
