@@ -248,7 +248,14 @@ def pair_one_ways(options: DataFrame) -> DataFrame:
     best_out = outs.groupBy("search_id").agg(F.min_by("o", "order").alias("o"))
     best_in = ins.groupBy("search_id").agg(F.min_by("i", "order").alias("i"))
     every_outbound = outs.drop("order").join(best_in, "search_id")
-    other_returns = ins.drop("order").join(best_out, "search_id").where(F.col("i.flight_id") != F.col("o.flight_id"))
+    best_return_id = best_in.select("search_id", F.col("i.flight_id").alias("__best_return"))
+    other_returns = (
+        ins.drop("order")
+        .join(best_return_id, "search_id")
+        .where(F.col("i.flight_id") != F.col("__best_return"))
+        .drop("__best_return")
+        .join(best_out, "search_id")
+    )
 
     def pair(df: DataFrame) -> DataFrame:
         return df.select(
