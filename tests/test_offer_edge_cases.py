@@ -99,3 +99,41 @@ def test_euro_fares_convert_at_the_day_rate(spark):
     out = offers.convert_currency(spark.createDataFrame(rows, FARES_SCHEMA), rates).collect()
     got = sorted((r["price"], r["currency"]) for r in out)
     assert got == [(10.0, "USD"), (50.0, "EUR"), (209.0, "USD"), (220.0, "USD")]
+
+
+def _payload(search_id, site, arrival_no, token, body):
+    import json
+
+    return (search_id, site, "AAA", "BBB", dt.date(2027, 1, 8), dt.date(2027, 1, 10), False,
+            dt.datetime(2026, 12, 1, 12, arrival_no, tzinfo=dt.timezone.utc), 1, arrival_no, token, json.dumps(body))
+
+
+def _flight(src, dst, start, end):
+    return {"departure_airport": {"id": src, "time": start}, "arrival_airport": {"id": dst, "time": end},
+            "duration": 60, "airline": "Air", "flight_number": "A 1", "travel_class": "Economy"}
+
+
+def test_token_pairs_take_the_cheapest_outbound(spark):
+    """Outbounds at 1,400 and 1,100; the cheaper has returns at 1,100 and 1,250: two rows, 1,100 and 1,250."""
+    from farelake.schemas import PAYLOADS_SCHEMA
+
+    # Answers made up for the test, in the token-paired shape.
+    outbound = {"best_flights": [
+        {"price": 1400, "total_duration": 60, "departure_token": "t1", "flights": [_flight("AAA", "BBB", "2027-01-08 08:00", "2027-01-08 09:00")]},
+        {"price": 1100, "total_duration": 60, "departure_token": "t2", "flights": [_flight("AAA", "BBB", "2027-01-08 10:00", "2027-01-08 11:00")]},
+    ], "other_flights": []}
+    returns = {"best_flights": [
+        {"price": 1100, "total_duration": 60, "flights": [_flight("BBB", "AAA", "2027-01-10 08:00", "2027-01-10 09:00")]},
+        {"price": 1250, "total_duration": 60, "flights": [_flight("BBB", "AAA", "2027-01-10T12:00", "2027-01-10T13:00")]},
+    ], "other_flights": []}
+    other = {"best_flights": [{"price": 900, "total_duration": 60, "flights": []}], "other_flights": []}
+    rows = [
+        _payload("s", "serpapi", 1, "first", outbound),
+        _payload("s", "serpapi", 2, "t2", returns),
+        _payload("s", "serpapi", 3, "t1", other),
+        _payload("s", "serpapi", 2, "t2", returns),  # archived twice
+    ]
+    pairs = itineraries.normalize_token_pairs(spark.createDataFrame(rows, PAYLOADS_SCHEMA))
+    flat = itineraries.summarize_legs(pairs).collect()
+    assert sorted(r["price"] for r in flat) == [1100.0, 1250.0]
+    assert {r["return_depart"] for r in flat} == {dt.datetime(2027, 1, 10, 8, 0), dt.datetime(2027, 1, 10, 12, 0)}
