@@ -52,7 +52,7 @@ def finish(offer_rows: DataFrame, payloads: DataFrame, searches: DataFrame | Non
 def kayak_offers(payloads: DataFrame) -> DataFrame:
     """Seller-site offers: selected pages flattened, booking ids deduplicated, passes merged, prediction attached."""
     pages = kayak.with_search_columns(kayak.selected_pages(payloads), payloads)
-    listed = kayak.flatten_seller_offers(kayak.dedup_booking_ids(kayak.booking_listings(pages)))
+    listed = kayak.dedup_booking_ids(kayak.flatten_seller_offers(kayak.booking_listings(pages)))
     merged = kayak.merge_pass_offers(listed)
     prediction = kayak.attach_prediction(payloads)
     return merged.drop("price_prediction", "price_prediction_change", "price_prediction_days").join(

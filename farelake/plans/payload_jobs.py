@@ -18,15 +18,18 @@ def run_attach_price_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 def run_dedup_booking_ids(spark: SparkSession, root: str) -> DataFrame:
     listings = kayak.booking_listings(kayak.selected_pages(read_table(spark, root, "payloads")))
-    return kayak.dedup_booking_ids(listings).select(
-        "search_id", "pass_no", "page", "result_pos", "option_pos", "booking_id"
-    )
+    keys = listings.select("search_id", "pass_no", "page", "result_pos", "option_pos", "booking_id")
+    return kayak.dedup_booking_ids(keys)
 
 
 def seller_offers(payloads: DataFrame) -> DataFrame:
-    """Seller-site offers of every selected page, with booking ids deduplicated per pass."""
+    """Seller-site offers of every selected page, with booking ids deduplicated per pass.
+
+    Each listing is flattened where its page was parsed; the dedup then shuffles
+    only the flat offer rows.
+    """
     pages = kayak.with_search_columns(kayak.selected_pages(payloads), payloads)
-    return kayak.flatten_seller_offers(kayak.dedup_booking_ids(kayak.booking_listings(pages)))
+    return kayak.dedup_booking_ids(kayak.flatten_seller_offers(kayak.booking_listings(pages)))
 
 
 def run_flatten_seller_offers(spark: SparkSession, root: str) -> DataFrame:

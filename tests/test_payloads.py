@@ -45,7 +45,8 @@ def test_attach_prediction(spark, request, folder):
 def test_dedup_booking_ids(spark, request, folder):
     root = request.getfixturevalue(folder)
     listings = kayak.booking_listings(kayak.selected_pages(read_table(spark, root, "payloads")))
-    out = kayak.dedup_booking_ids(listings).select("search_id", "pass_no", "page", "result_pos", "option_pos", "booking_id")
+    keys = listings.select("search_id", "pass_no", "page", "result_pos", "option_pos", "booking_id")
+    out = kayak.dedup_booking_ids(keys)
     assert_same_bag(out, root, kayak.DEDUP_BOOKING_IDS_SQL)
 
 
