@@ -21,6 +21,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tens of terabytes).  Scan
+# splits of 256 MB keep task counts manageable on the lake; shuffles start wide
+# (adaptive execution coalesces them to about 128 MB each and splits skewed
+# partitions, e.g. the busiest route); streaming aggregates keep their state in
+# RocksDB because the cheapest-series state holds every key it has seen.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_cluster_conf(spark: SparkSession) -> None:
+    """Apply :data:`CLUSTER_CONF` to a running session (settings that can change at run time)."""
+    for key, value in CLUSTER_CONF.items():
+        if key.startswith("spark.sql."):
+            spark.conf.set(key, value)
+
+
 def local_session(app: str = "farelake", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and small runs; clusters bring their own session."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
