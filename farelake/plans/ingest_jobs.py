@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.time import instant_to_wall_clock
 from farelake.operators import history, offers
 from farelake.operators.payloads import fli, itineraries, kayak, oneway, summaries
 from farelake.schemas import FARE_COLUMNS, OFFER_COLUMNS, SEARCHES_SCHEMA, WINDOW_COLUMNS
@@ -24,6 +25,11 @@ from farelake.sources.tables import read_table
 SITES = ("kayak", "serpapi", "searchapi", "skiplagged", "opodo", "flightpowers", "fli", "apify_google")
 
 
+def _snapshot_day(at: Column) -> Column:
+    """The Eastern snapshot day of an instant: the day whose exchange rate applies."""
+    return F.to_date(instant_to_wall_clock(at))
+
+
 def search_definitions(payloads: DataFrame, searches: DataFrame | None = None) -> DataFrame:
     """The searches behind the responses: route key and nonstop flag, windows from ``searches`` when given."""
     defined = payloads.select("site", "origin", "destination", "depart_date", "return_date", "nonstop_only").distinct()
@@ -70,7 +76,7 @@ def one_way_offers(payloads: DataFrame, metros: DataFrame, rates: DataFrame) ->
         ~F.coalesce(F.col("nonstop_only"), F.lit(False)) | F.coalesce(F.col("leg.stops") == 0, F.lit(True))
     )
     merged = oneway.merge_cheapest_pairs(oneway.pair_one_ways(options), oneway.round_trip_tickets(payloads, metros))
-    rows = oneway.one_way_offers(merged).withColumn("snapshot_date", F.to_date(F.col("fetched_at")))
+    rows = oneway.one_way_offers(merged).withColumn("snapshot_date", _snapshot_day(F.col("fetched_at")))
     return offers.convert_currency(rows, rates).drop("snapshot_date")
 
 
@@ -79,7 +85,9 @@ def agency_offers(payloads: DataFrame, metros: DataFrame, rates: DataFrame) -> D
     linked = itineraries.normalize_linked_itineraries(payloads, kayak.select_responses(payloads))
     flat = itineraries.summarize_legs(linked)
     own = offers.filter_own_airports(flat, metros)
-    dollars = offers.convert_currency(own.withColumn("snapshot_date", F.to_date("fetched_at")), rates).drop("snapshot_date")
+    dollars = offers.convert_currency(own.withColumn("snapshot_date", _snapshot_day(F.col("fetched_at"))), rates).drop(
+        "snapshot_date"
+    )
     pair_key = [
         "search_id", "outbound_depart", "outbound_arrive", "outbound_airline",
         "return_depart", "return_arrive", "return_airline",
