@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.operators import audit as Q
 from farelake.schemas import FARES_SCHEMA
@@ -121,3 +122,27 @@ def test_absent_columns_are_reported_not_failed(spark, sf_dir):
     fares = read_table(spark, sf_dir, "fares").withColumn("outbound_equipment", F.lit(None).cast("string"))
     rows = {r["column_name"]: r for r in Q.audit_null_rates(fares, absent_columns=("outbound_equipment",)).collect()}
     assert rows["outbound_equipment"]["null_share"] == 1.0 and rows["outbound_equipment"]["failed"] is False
+
+
+def test_anomalies_only_warn(spark):
+    """A day with a nonstop fare and an implausible price passes with a warning."""
+    rows = [_row(), _row(price=5.0, booking_provider="x")]
+    fill = {
+        T.StringType: "x", T.BooleanType: False, T.IntegerType: 0, T.DoubleType: 0.0,
+        T.TimestampNTZType: dt.datetime(2026, 10, 1, 8, 0), T.DateType: dt.date(2026, 10, 1),
+    }
+    for r in rows:
+        for field in FARES_SCHEMA.fields:
+            if r[field.name] is None:
+                r[field.name] = fill[type(field.dataType)]
+    findings = {r["check"]: r["level"] for r in Q.audit_report(spark.createDataFrame(rows, FARES_SCHEMA)).collect()}
+    assert findings["anomaly:price_below_20"] == "warn"
+    assert findings["verdict"] == "pass", [k for k, v in findings.items() if v == "fail"]
+
+
+def test_report_on_generated_tables_has_a_verdict(spark, sf_dir):
+    report = Q.audit_report(read_table(spark, sf_dir, "fares"), read_table(spark, sf_dir, "search_records")).collect()
+    levels = {r["check"]: r["level"] for r in report}
+    assert levels["verdict"] in ("pass", "fail")
+    assert any(name.startswith("coverage:") for name in levels)
+    assert set(levels.values()) <= {"ok", "warn", "fail", "pass"}
