@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -27,13 +28,18 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(PUNCTUATION).split()
 
 
-def edits_within(item: list[int], words: list[int]) -> int:
-    """Fewest word edits between ``item`` and any part of ``words``, by bit-parallel columns."""
+def places_of(item: list[int]) -> dict[int, int]:
+    """The places of each word of an item, as bits."""
     places: dict[int, int] = defaultdict(int)
     for i, word in enumerate(item):
         places[word] |= 1 << i
-    full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
-    up, down, edits = full, 0, len(item)
+    return dict(places)
+
+
+def edits_within(places: dict[int, int], length: int, words: list[int]) -> int:
+    """Fewest word edits between an item and any part of ``words``, by bit-parallel columns."""
+    full, top = (1 << length) - 1, 1 << (length - 1)
+    up, down, edits = full, 0, length
     best = edits
     for word in words:
         equal = places.get(word, 0)
@@ -57,9 +63,10 @@ class ItemIndex:
         self.number: dict[bytes, int] = {}
         self.similarity, rng = similarity, np.random.default_rng(5)
         self.items = [(i, [self.number.setdefault(w, len(self.number) + 1) for w in words]) for i, words in items if words]
+        self.places = [places_of(ids) for _, ids in self.items]
         # 0 is any word that no item has, the last number stands behind the end of a sequence.
-        self.end, longest = len(self.number) + 1, max((len(ids) for _, ids in self.items), default=0)
-        self.coins = rng.random((walks, 2 * longest, self.end + 1)) < 0.5
+        self.end, self.longest = len(self.number) + 1, max((len(ids) for _, ids in self.items), default=0)
+        self.coins = rng.random((walks, 2 * self.longest, self.end + 1)) < 0.5
         self.samples = math.ceil(math.log(1 - recall) / math.log(1 - 0.5**places) / walks)
         self.pairs = np.unique([a * (self.end + 1) + b for _, ids in self.items for a, b in zip(ids, ids[1:], strict=False)] or [-1])
         self.lengths: dict[int, tuple] = {}
@@ -67,13 +74,15 @@ class ItemIndex:
         for at, (_, ids) in enumerate(self.items):
             by_length[len(ids)].append(at)
         for length, members in by_length.items():
-            steps = rng.integers(0, 2 * length, (walks, self.samples, places))
+            # One step from each third (for three places), as neighbouring steps often read the same word.
+            span = max(1, 3 * length // 2 // places)
+            steps = rng.integers(0, span, (walks, self.samples, places)) + span * np.arange(places)
             words = np.array([self.items[m][1] for m in members])
             found = [defaultdict(list) for _ in range(walks * self.samples)]
-            for n, keys in enumerate(self.keys(self.walk(words), length, steps)):
+            for n, keys in enumerate(self.keys(*self.walk(words), np.arange(len(words)), length, steps)):
                 for member, key in zip(members, keys.tolist(), strict=True):
                     found[n][key].append(member)
-            self.lengths[length] = steps, found
+            self.lengths[length] = steps, [(np.fromiter(keys, dtype=np.int64), dict(keys)) for keys in found]
 
     def walk(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word and its index at each step of each walk over each row of ``windows``."""
@@ -88,64 +97,76 @@ class ItemIndex:
                 at = np.minimum(at + coin[words[walk, step]], last)
         return words, places
 
-    def keys(self, walked: tuple[np.ndarray, np.ndarray], length: int, steps: np.ndarray) -> Iterator[np.ndarray]:
-        """The samples of sequences that end after ``length`` words, as one number each."""
-        words, places = walked
+    def keys(
+        self, words: np.ndarray, places: np.ndarray, rows: np.ndarray, length: int, steps: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The samples of the walked ``rows``, as sequences that end after ``length`` words, as one number each."""
         for walk, samples in enumerate(steps):
             for sample in samples:
-                key = np.zeros(words.shape[2], dtype=np.int64)
+                key = np.zeros(len(rows), dtype=np.int64)
                 for step in sample:
-                    key = key * (self.end + 1) + np.where(places[walk, step] < length, words[walk, step], self.end)
+                    key = key * (self.end + 1) + np.where(places[walk, step][rows] < length, words[walk, step][rows], self.end)
                 yield key
 
     def allowed(self, length: int) -> int:
         """Most edits of an item of ``length`` words."""
         return int((1 - self.similarity) * length + 1e-9)
 
-    def search(self, text: bytes | None) -> dict[int, tuple[int, int]]:
-        """Items with a passage in ``text``: the first word near it and its edits."""
-        ids = np.fromiter((self.number.get(w, 0) for w in words_of(text)), dtype=np.int64)
-        if not len(ids) or not self.items:
-            return {}
+    def search(self, texts: list[bytes | None]) -> list[tuple[int, int, int, int]]:
+        """Passages in ``texts``: the text, the item, the first word near the passage, and its edits."""
+        if not self.items:
+            return []
+        # All texts in one sequence, so far apart that no window reaches from one to the next.
+        gap, parts, begins, size = [b""] * self.longest, [], [], 0
+        for text in texts:
+            words = words_of(text)
+            begins.append(size)
+            parts += [*words, *gap]
+            size += len(words) + len(gap)
+        ids = np.fromiter(map(self.number.get, parts, repeat(0)), dtype=np.int64, count=size)
         pairs = ids[:-1] * (self.end + 1) + ids[1:]
-        shared = np.concatenate([[0], np.cumsum((self.pairs[np.searchsorted(self.pairs, pairs) % len(self.pairs)] == pairs) & (pairs > 0))])
+        known = self.pairs[np.searchsorted(self.pairs, pairs) % len(self.pairs)] == pairs
+        shared = np.concatenate([[0], np.cumsum(known)])
+        # An edit costs an item two pairs of words at most: a replaced or missing word breaks both of
+        # its own, an added one breaks one and moves another out of the window. Where a passage
+        # starts, the window has all other pairs; windows with fewer can't be the start of any.
+        leasts = {length: length - 1 - 2 * self.allowed(length) for length in self.lengths}
+        every = np.arange(size - self.longest)
+        every = every[shared[self.longest - 1 : -1] - shared[: len(every)] >= min(leasts.values())]
         starts: dict[int, np.ndarray] = {}
-        for length in self.lengths:
-            # An edit breaks two pairs of words at most and moves one out of the window: windows
-            # with fewer pairs of the benchmark can't be close enough to any item.
-            least = length - 1 - 3 * self.allowed(length)
-            until = np.minimum(np.arange(len(ids)) + length - 1, len(pairs))
-            at = np.flatnonzero(shared[until] - shared[np.minimum(np.arange(len(ids)), len(pairs))] >= least)
+        for length, least in leasts.items():
+            at = every[np.flatnonzero(shared[every + length - 1] - shared[every] >= least)]
             if len(at):
                 starts[length] = at
-        if not starts:
-            return {}
-        every = np.unique(np.concatenate(list(starts.values())))
-        width = max(starts)
-        padded = np.concatenate([ids, np.full(width, self.end)])
-        found: dict[int, tuple[int, int]] = {}
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        tried: set[tuple[int, int]] = set()
+        every = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *starts.values()]))
+        begins = np.array(begins)
         for block in np.array_split(every, len(every) // 4096 + 1):
-            words, places = self.walk(padded[block[:, None] + np.arange(width)])
+            words, places = self.walk(ids[block[:, None] + np.arange(self.longest)])
             for length, at in starts.items():
-                mine = np.flatnonzero(np.isin(block, at))
+                mine = np.flatnonzero(np.isin(block, at, assume_unique=True))
                 steps, table = self.lengths[length]
-                walked = words[:, :, mine], places[:, :, mine]
-                for keys, members in zip(self.keys(walked, length, steps), table, strict=True):
-                    for place in np.flatnonzero(np.isin(keys, np.fromiter(members, dtype=np.int64))):
+                for keys, (known, members) in zip(self.keys(words, places, mine, length, steps), table, strict=True):
+                    for place in np.flatnonzero(np.isin(keys, known)):
+                        start = int(block[mine[place]])
+                        text = int(np.searchsorted(begins, start, side="right")) - 1
                         for member in members[int(keys[place])]:
-                            self.verify(ids, int(block[mine[place]]), member, found)
-        return found
+                            if (start, member) not in tried:
+                                tried.add((start, member))
+                                self.verify(ids, start, text, member, found)
+        return [(text, item_id, start - int(begins[text]), edits) for (text, item_id), (start, edits) in sorted(found.items())]
 
-    def verify(self, ids: np.ndarray, start: int, member: int, found: dict[int, tuple[int, int]]) -> None:
+    def verify(self, ids: np.ndarray, start: int, text: int, member: int, found: dict[tuple[int, int], tuple[int, int]]) -> None:
         """Keep the candidate if a part of the text around it is close enough to the item."""
         item_id, item = self.items[member]
-        best = found.get(item_id)
+        best = found.get((text, item_id))
         if best and (best[1] == 0 or abs(best[0] - start) <= len(item)):
             return
         slack = self.allowed(len(item))
-        edits = edits_within(item, ids[max(0, start - slack) : start + len(item) + slack].tolist())
+        edits = edits_within(self.places[member], len(item), ids[max(0, start - slack) : start + len(item) + slack].tolist())
         if edits <= slack and (best is None or edits < best[1]):
-            found[item_id] = start, edits
+            found[text, item_id] = start, edits
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, list[bytes]]]]:
@@ -184,11 +205,9 @@ def benchmark_passages(
         def run(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             sizes = {item_id: len(words) for item_id, words in index.value.items}
             for batch in batches:
-                rows = [
-                    (None if pd.isna(doc_id) else int(doc_id), item_id, first, edits, sizes[item_id])
-                    for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    for item_id, (first, edits) in index.value.search(text).items()
-                ]
+                ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
+                found = index.value.search(batch["text"].tolist())
+                rows = [(ids.iloc[text], item_id, first, edits, sizes[item_id]) for text, item_id, first, edits in found]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "edits", "item_words"], dtype=object)
 
         block = texts.mapInPandas(run, MATCHES)

@@ -65,11 +65,12 @@ class Filter(NamedTuple):
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, rounded down to its level; 0 if it isn't held."""
-        level, alive, counts = 1, np.arange(len(keys)), np.zeros(len(keys))
-        while len(alive := alive[self.probe(keys[alive], level)]):
+        unique, place = np.unique(keys, return_inverse=True)
+        level, alive, counts = 1, np.arange(len(unique)), np.zeros(len(unique))
+        while len(alive := alive[self.probe(unique[alive], level)]):
             counts[alive] = self.floor * self.base ** (level - 1)
             level += 1
-        return counts
+        return counts[place]
 
 
 def places(keys: np.ndarray, level: int, size: int) -> list[np.ndarray]:
@@ -125,18 +126,21 @@ class Totals(NamedTuple):
     rare_types: int
 
 
-def log_probability(tokens: np.ndarray, model: Filter, totals: Totals, prior: float) -> float:
-    """The log10 probability of a text: pairs of words, smoothed by single words.
+def log_probabilities(texts: list[np.ndarray], model: Filter, totals: Totals, prior: float) -> np.ndarray:
+    """The log10 probability of each text's tokens: pairs of words, smoothed by single words.
 
     A word too rare for the filter has the mean probability of rare words.
     """
+    tokens = np.concatenate(texts)
     known = model.counts(tokens)
     mass = totals.tokens + totals.types + 1
     rare = (totals.rare_tokens + totals.rare_types + 1) / (totals.rare_types + 1)
     single = np.where(known > 0, known + 1, rare) / mass
-    context = np.concatenate([model.counts(np.array([END], dtype=np.uint64)), known[:-1]])
+    # Every text ends with the end token, so the token before a first word is an end too.
+    context = np.concatenate([known[-1:], known[:-1]])
     both = np.minimum(model.counts(pairs_of(tokens)), context)
-    return float(np.log10((both + prior * single) / (context + prior)).sum())
+    logs = np.log10((both + prior * single) / (context + prior))
+    return np.add.reduceat(logs, np.cumsum([0, *map(len, texts[:-1])]))
 
 
 def score_texts(
@@ -185,14 +189,13 @@ def score_texts(
         row = TaskContext.get().partitionId() << 40
         keys, exact = table.value
         for batch in batches:
-            found = []
-            for doc_id, held_out, text in zip(batch["doc_id"], batch["held_out"], batch["text"], strict=True):
-                tokens = tokens_of(text)
+            found, texts = [], [tokens_of(text) for text in batch["text"]]
+            scores = log_probabilities(texts, model.value, totals, prior)
+            for doc_id, held_out, tokens, score in zip(batch["doc_id"], batch["held_out"], texts, scores, strict=True):
                 at = np.searchsorted(keys, tokens)
                 count = np.where(keys[at] == tokens, exact[at], 0)
                 rest = tokens[count == 0].view(np.int64)
                 known = count[count > 0]
-                score = log_probability(tokens, model.value, totals, prior)
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
                 found.append((row, doc_id, held_out, len(tokens), len(known), np.log10(known + 1).sum(), score, rest))
                 row += 1

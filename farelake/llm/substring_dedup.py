@@ -65,7 +65,7 @@ def chunks(docs: DataFrame, mean: int, least: int) -> DataFrame:
     return texts.mapInPandas(run, "digest long, doc_id long, start long, size int")
 
 
-def repeated_passages(docs: DataFrame, mean: int = 40, least: int = 16, min_bytes: int = 160) -> DataFrame:
+def repeated_passages(docs: DataFrame, mean: int = 24, least: int = 8, min_bytes: int = 180) -> DataFrame:
     """Passages that other documents hold too: ``doc_id``, ``start``, ``bytes`` and ``first_doc``.
 
     Texts are cut into chunks where a rolling hash of the last 32 bytes says so, so an insertion

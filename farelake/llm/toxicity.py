@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.tables import saved
 
-STEM = 5
+STEMS = (4, 5)
 NEAR = 5
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted ustedes vosotros".encode().split()
@@ -31,17 +31,22 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.lower().translate(TO_SPACE).split()
 
 
+def word_weight(word: bytes, lexicon: dict[bytes, float]) -> float:
+    """The highest weight of a word's stems, its first bytes; 0 if the lexicon has none."""
+    return max(lexicon.get(word[:n], 0.0) for n in STEMS)
+
+
 def features(text: bytes | None, lexicon: dict[bytes, float]) -> list[float]:
     """What the trees see: rates per word or byte, whatever the length of the text."""
     text = text or b""
     words = plain_words(text)
     n, size = max(len(words), 1), max(len(text), 1)
-    stems = [word[:STEM] for word in words]
-    hits = [i for i, stem in enumerate(stems) if stem in lexicon]
-    weights = [lexicon[stems[i]] for i in hits]
+    found = {word: weight for word in set(words) if (weight := word_weight(word, lexicon))}
+    hits = [i for i, word in enumerate(words) if word in found] if found else []
+    weights = [found[words[i]] for i in hits]
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in hits)
     disguised = DISGUISED.findall(text.lower())
-    revealed = sum(word.translate(LOOKALIKES, b"*.-_+#'\"")[:STEM] in lexicon for word in disguised)
+    revealed = sum(word_weight(word.translate(LOOKALIKES, b"*.-_+#'\""), lexicon) > 0 for word in disguised)
     capitals = sum(map(len, CAPITAL.findall(text)))
     marks = sum(map(len, MARK.findall(text)))
     return [
@@ -149,7 +154,7 @@ def learn_lexicon(sample: DataFrame, least: int = 3, ratio: float = 8.0, most: i
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            stems = [{word[:STEM] for word in plain_words(text or b"")} for text in batch["text"]]
+            stems = [{word[:n] for word in plain_words(text or b"") for n in STEMS} for text in batch["text"]]
             yield pd.DataFrame({"stem": [s for group in stems for s in group], "toxic": np.repeat(batch["toxic"].to_numpy(), [*map(len, stems)])})
 
     texts, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
