@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.tables import slices
+
 PUNCTUATION = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
 MATCHES = "doc_id long, item_id long, first_word long, edits int, item_words int"
 
@@ -204,7 +206,7 @@ def benchmark_passages(
 
         def run(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             sizes = {item_id: len(words) for item_id, words in index.value.items}
-            for batch in batches:
+            for batch in slices(batches):
                 ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
                 found = index.value.search(batch["text"].tolist())
                 rows = [(ids.iloc[text], item_id, first, edits, sizes[item_id]) for text, item_id, first, edits in found]

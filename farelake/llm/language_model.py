@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.tables import saved
+from farelake.llm.tables import saved, slices
 
 # Stands for the end of a text, and before its first word; no word is hashed with this seed.
 END = xxhash.xxh64_intdigest(b"", 1)
@@ -84,7 +84,7 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
     """How often each word (``words`` 1) and each pair of words (2) occurs; ``key`` is its hash."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches, 16 << 20):
             tokens = [tokens_of(text) for text in batch["text"]]
             for words, keys in ((1, tokens), (2, [pairs_of(t) for t in tokens])):
                 key, count = np.unique(np.concatenate(keys), return_counts=True)
@@ -188,7 +188,7 @@ def score_texts(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 40
         keys, exact = table.value
-        for batch in batches:
+        for batch in slices(batches):
             found, texts = [], [tokens_of(text) for text in batch["text"]]
             scores = log_probabilities(texts, model.value, totals, prior)
             for doc_id, held_out, tokens, score in zip(batch["doc_id"], batch["held_out"], texts, scores, strict=True):

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.tables import saved
+from farelake.llm.tables import saved, slices
 from farelake.llm.tokens import encode
 
 TOKENS = "doc_id long, queue int, part int, ahead long, doc_tokens long, ids binary"
@@ -80,7 +80,7 @@ def tokenized(docs: DataFrame, tokenizer: str, queues: list[str], end: int) -> D
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, ahead = TaskContext.get().partitionId(), [0] * (len(queues) + 1)
         last = np.array([end], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text, source in zip(batch["doc_id"], batch["text"], batch["source"], strict=True):
                 ids, queue = encode(tokenizer, text or "") + last, number.get(source, len(queues))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.tables import saved
+from farelake.llm.tables import saved, slices
 
 WINDOW = 32
 GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -43,7 +43,7 @@ def chunks(docs: DataFrame, mean: int, least: int) -> DataFrame:
     """Digest, document and byte range of every chunk of every text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             digests, starts, sizes, counts = [], [], [], []
             for text in batch["text"]:
                 ends = chunk_ends(np.frombuffer(text, dtype=np.uint8), mean, least)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.session import scratch_dir
@@ -23,3 +27,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_dir(spark, name)}/table"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def slices(batches: Iterator[pd.DataFrame], size: int = 8 << 20) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` with about ``size`` characters or bytes of ``text`` at a time, one row at least."""
+    for batch in batches:
+        seen = np.cumsum([len(text) if text is not None else 0 for text in batch["text"]])
+        for _, rows in batch.groupby(seen // size, sort=False):
+            yield rows
