@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.tables import lowest
+
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
@@ -96,10 +98,11 @@ def train_network(labelled: DataFrame, most_texts: int, size: int) -> ByteNetwor
 
     The texts with the smallest hashes are taken, and of each the window that its hash points to.
     """
-    key = F.xxhash64("text")
+    key = F.xxhash64("doc_id", "text")
     at = F.pmod(key, F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int") + 1
-    usable = labelled.where("lang is not null and text != ''").select("lang", key.alias("key"), F.substring("text", at, F.lit(size)).alias("part"))
-    rows = usable.orderBy("key", "lang").limit(most_texts).collect()
+    usable = labelled.where("lang is not null and text != ''")
+    usable = usable.select(key.alias("key"), "lang", F.substring("text", at, F.lit(size)).alias("part"))
+    rows = sorted(lowest(usable, "key", most_texts).collect())
     languages = sorted({row["lang"] for row in rows})
     network = ByteNetwork(languages)
     if rows:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.session import scratch_dir
 from farelake.sources.tables import table_path
@@ -29,6 +30,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def lowest(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, those with the lowest ``key``, a 64-bit hash of the row.
+
+    Rows that can't be among them go first, so that tasks hand on about twice as many in all.
+    """
+    share = min(1.0, 2 * most / max(1, rows.count()))
+    return rows.where(F.col(key) <= int(2**63 * (2 * share - 1)) - 1).orderBy(key).limit(most)
+
+
 def slices(batches: Iterator[pd.DataFrame], size: int = 8 << 20) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` with about ``size`` characters or bytes of ``text`` at a time, one row at least."""
     for batch in batches:

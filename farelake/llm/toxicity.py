@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.tables import saved
+from farelake.llm.tables import lowest, saved
 
 STEMS = (4, 5)
 NEAR = 5
@@ -171,7 +171,7 @@ def train_model(docs: DataFrame, labels: DataFrame, most_texts: int) -> Toxicity
     One half teaches the lexicon, the other the trees and the calibration.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = known.withColumn("key", F.xxhash64("doc_id")).orderBy("key", "doc_id").limit(most_texts)
+    chosen = lowest(known.withColumn("key", F.xxhash64("doc_id")), "key", most_texts)
     # most_texts rows of three numbers
     sample = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(chosen), "doc_id")
     sample = saved(sample, "toxicity-sample")
