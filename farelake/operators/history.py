@@ -89,8 +89,8 @@ def merge_published(local: DataFrame, published: DataFrame) -> DataFrame:
     Local rows always win, even where the published run is newer; merging the
     result again with the same published history adds nothing.
     """
-    fresh = join_null_safe(latest_run(published), search_keys(local), SEARCH_KEY, "left_anti")
-    return local.unionByName(fresh.select(*local.columns))
+    missing = join_null_safe(published, search_keys(local), SEARCH_KEY, "left_anti")
+    return local.unionByName(latest_run(missing).select(*local.columns))
 
 
 def pending_searches(searches: DataFrame, fares: DataFrame, day) -> DataFrame:

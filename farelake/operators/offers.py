@@ -2,7 +2,7 @@
 
 These recheck what a source returned against what was asked for, since sites do
 not always honour their own filters.  Lookups (metros, rates) are small dimension
-tables joined by broadcast behind a size check; search constraints are a
+tables joined as the planner sees fit; search constraints are a
 semi-join, so an offer passing several matching searches is kept once and exact
 repeats of an offer are kept as they came.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.sizing import broadcast_if_small
 from farelake.functions.time import within_window
 from farelake.schemas import ROUTE_KEY
 
@@ -23,8 +22,8 @@ def metro_airports(metros: DataFrame) -> DataFrame:
 
 
 def _with_airports(df: DataFrame, metros: DataFrame, code: str, out: str) -> DataFrame:
-    lookup = broadcast_if_small(
-        metro_airports(metros).select(F.col("code").alias(f"__{out}_code"), F.col("airports").alias(f"__{out}_list"))
+    lookup = metro_airports(metros).select(
+        F.col("code").alias(f"__{out}_code"), F.col("airports").alias(f"__{out}_list")
     )
     joined = df.join(lookup, df[code] == lookup[f"__{out}_code"], "left")
     airports = F.when(F.col(code).isNull(), F.lit(None)).otherwise(
@@ -181,7 +180,7 @@ def convert_currency(offers: DataFrame, rates: DataFrame, day_column: str = "sna
 
     Rows of a day without a usable rate stay in EUR; bag fees are not converted.
     """
-    lookup = broadcast_if_small(daily_rates(rates).select(F.col("rate_date").alias("__rate_date"), F.col("usd_per_eur").alias("__rate")))
+    lookup = daily_rates(rates).select(F.col("rate_date").alias("__rate_date"), F.col("usd_per_eur").alias("__rate"))
     joined = offers.join(lookup, offers[day_column] == lookup["__rate_date"], "left")
     convert = (F.col("currency") == "EUR") & F.col("__rate").isNotNull()
     return (

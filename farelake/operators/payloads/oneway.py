@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.functions.sizing import broadcast_if_small
 from farelake.operators.offers import metro_airports
 from farelake.operators.payloads.common import site_payloads, wall_clock
 
@@ -71,7 +70,7 @@ ANSWER_SCHEMA = T.StructType(
 
 def _with_trip_airports(answers: DataFrame, metros: DataFrame) -> DataFrame:
     """Add the airport sets of the searched origin and destination (payload list, else metro, else the code)."""
-    lookup = broadcast_if_small(metro_airports(metros))
+    lookup = metro_airports(metros)
     o = lookup.select(F.col("code").alias("__o_code"), F.col("airports").alias("__o_metro"))
     d = lookup.select(F.col("code").alias("__d_code"), F.col("airports").alias("__d_metro"))
     joined = answers.join(o, answers["origin"] == o["__o_code"], "left").join(
@@ -104,6 +103,29 @@ def parsed_answers(payloads: DataFrame) -> DataFrame:
     )
 
 
+def source_rank(kind: int, *places: int | str) -> Column:
+    """Where an offer was found, in an order that puts pairs (kind 0) before tickets (1)."""
+    columns = (F.lit(p) if isinstance(p, int) else F.col(p) for p in places)
+    return F.array(F.lit(kind).cast("long"), *(F.coalesce(c.cast("long"), F.lit(-1)) for c in columns))
+
+
+def flight_usable(flight: Column, start_set: Column, end_set: Column) -> Column:
+    """Whether a flight has segments, all of them are ridden, and it starts and ends at the given airports.
+
+    A flight that doesn't say how many segments are ridden counts as ridden to its end.
+    """
+    segments = flight["segments"]
+    first = F.get(segments, 0)
+    last = F.get(segments, F.size(segments) - 1)
+    has_segments = F.coalesce(F.size(segments) > 0, F.lit(False))
+    return (
+        has_segments
+        & F.coalesce(flight["count"] >= F.size(segments), F.lit(True))
+        & F.coalesce(F.array_contains(start_set, first["departure"]["airport"]), F.lit(False))
+        & F.coalesce(F.array_contains(end_set, last["arrival"]["airport"]), F.lit(False))
+    )
+
+
 def one_way_flights(payloads: DataFrame, metros: DataFrame) -> DataFrame:
     """Every flight referenced by an outbound or inbound option, with its usability verdict.
 
@@ -125,19 +147,10 @@ def one_way_flights(payloads: DataFrame, metros: DataFrame) -> DataFrame:
         "*", F.col("side.direction").alias("direction"), F.posexplode("side.options").alias("option_pos", "option")
     )
     flight = F.try_element_at(F.col("answer.flights"), F.col("option.flight"))
-    segments = flight["segments"]
     outbound = F.col("direction") == "outbound"
     start_set = F.when(outbound, F.col("origin_airports")).otherwise(F.col("destination_airports"))
     end_set = F.when(outbound, F.col("destination_airports")).otherwise(F.col("origin_airports"))
-    first = F.get(segments, 0)
-    last = F.get(segments, F.size(segments) - 1)
-    has_segments = F.coalesce(F.size(segments) > 0, F.lit(False))
-    usable = (
-        has_segments
-        & F.coalesce(flight["count"] >= F.size(segments), F.lit(False))
-        & F.coalesce(F.array_contains(start_set, first["departure"]["airport"]), F.lit(False))
-        & F.coalesce(F.array_contains(end_set, last["arrival"]["airport"]), F.lit(False))
-    )
+    usable = flight_usable(flight, start_set, end_set)
     return options.select(
         "search_id",
         "arrival_no",
@@ -271,7 +284,7 @@ def pair_one_ways(options: DataFrame) -> DataFrame:
             F.greatest(F.col("o.fetched_at"), F.col("i.fetched_at")).alias("fetched_at"),
             F.col("o.leg").alias("outbound_leg"),
             F.col("i.leg").alias("return_leg"),
-            F.lit(0).cast("long").alias("source_rank"),
+            source_rank(0, 0, 0, 0).alias("source_rank"),
         )
 
     return pair(every_outbound).unionByName(pair(other_returns))
@@ -280,8 +293,8 @@ def pair_one_ways(options: DataFrame) -> DataFrame:
 def round_trip_candidates(options: DataFrame, k: int = 3) -> DataFrame:
     """The k cheapest outbounds whose round-trip ticket may beat pairing them with the cheapest return.
 
-    A candidate has a round-trip price below one-way + cheapest return − $1, or no
-    round-trip price to compare; these are worth a follow-up fetch of their returns.
+    A candidate has a round-trip price, and one below one-way + cheapest return − $1 where both
+    are known; these are worth a follow-up fetch of their returns, the cheapest ticket first.
     """
     cheapest_return = (
         options.where((F.col("direction") == "inbound") & F.col("one_way_price").isNotNull())
@@ -289,13 +302,12 @@ def round_trip_candidates(options: DataFrame, k: int = 3) -> DataFrame:
         .agg(F.min("one_way_price").alias("cheapest_return"))
     )
     outs = options.where(F.col("direction") == "outbound").join(cheapest_return, "search_id", "left")
-    worth = F.col("round_trip_price").isNull() | F.col("cheapest_return").isNull() | (
-        F.col("round_trip_price") < F.col("one_way_price") + F.col("cheapest_return") - 1
-    )
+    paired = F.col("one_way_price") + F.col("cheapest_return")
+    worth = F.col("round_trip_price").isNotNull() & F.coalesce(F.col("round_trip_price") < paired - 1, F.lit(True))
     ranked = outs.where(worth).withColumn(
         "rank",
         F.row_number().over(
-            Window.partitionBy("search_id").orderBy(F.asc_nulls_last("one_way_price"), "first_seen", "flight_id")
+            Window.partitionBy("search_id").orderBy("round_trip_price", "first_seen", "flight_id")
         ),
     )
     return ranked.where(F.col("rank") <= k).select(
@@ -304,8 +316,11 @@ def round_trip_candidates(options: DataFrame, k: int = 3) -> DataFrame:
 
 
 def round_trip_tickets(payloads: DataFrame, metros: DataFrame) -> DataFrame:
-    """Round-trip tickets from follow-up answers that nest priced returns under an outbound."""
-    answers = parsed_answers(payloads)
+    """Round-trip tickets from follow-up answers that nest priced returns under an outbound.
+
+    Both flights must be usable: a hidden-city ticket or one to another city is left out.
+    """
+    answers = _with_trip_airports(parsed_answers(payloads), metros)
     outs = answers.select("*", F.posexplode("answer.itineraries.outbound").alias("out_pos", "out"))
     nested = outs.select("*", F.posexplode("out.inbound").alias("in_pos", "ret")).where(
         F.col("ret.round_trip_price").isNotNull()
@@ -313,7 +328,9 @@ def round_trip_tickets(payloads: DataFrame, metros: DataFrame) -> DataFrame:
     flights = F.col("answer.flights")
     out_flight = F.try_element_at(flights, F.col("out.flight"))
     in_flight = F.try_element_at(flights, F.col("ret.flight"))
-    return nested.select(
+    start, end = F.col("origin_airports"), F.col("destination_airports")
+    usable = flight_usable(out_flight, start, end) & flight_usable(in_flight, end, start)
+    return nested.where(usable).select(
         "search_id",
         F.col("out.flight").alias("outbound_flight"),
         F.col("ret.flight").alias("return_flight"),
@@ -326,8 +343,8 @@ def round_trip_tickets(payloads: DataFrame, metros: DataFrame) -> DataFrame:
         "fetched_at",
         F.struct(*_leg_columns(out_flight, F.col("answer.airlines"))).alias("outbound_leg"),
         F.struct(*_leg_columns(in_flight, F.col("answer.airlines"))).alias("return_leg"),
-        (F.lit(1) + F.col("arrival_no").cast("long") * 100000 + F.col("out_pos") * 1000 + F.col("in_pos")).alias("source_rank"),
-    ).where(F.size(out_flight["segments"]) > 0)
+        source_rank(1, "arrival_no", "out_pos", "in_pos").alias("source_rank"),
+    )
 
 
 def merge_cheapest_pairs(pairs: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -52,10 +52,14 @@ def flush_publish_queue(
     spark = fares.sparkSession
     flushed_up_to = queue.agg(F.max("seq")).first()[0]
     rows = history.flushed_rows(fares, queue)
-    if flushed_up_to is None or rows.isEmpty():
+    if flushed_up_to is None:
         return rows.limit(0)
-    write_days(rows, lake)
+    published = not rows.isEmpty()
+    if published:
+        write_days(rows, lake)
     history.remaining_queue(queue, flushed_up_to).write.mode("overwrite").parquet(queue_out)
+    if not published:
+        return rows.limit(0)
     days = queue.select("snapshot_date").distinct()
     return scan_snapshots(spark, lake).join(days, ["snapshot_date"], "left_semi")
 

@@ -138,7 +138,8 @@ def ingest(
     payloads = read_table(spark, root, "payloads")
     metros, rates = read_table(spark, root, "metros"), read_table(spark, root, "rates")
     parts = [finish(site_offers(site, payloads, metros, rates), payloads, searches) for site in sites]
-    rows = reduce(DataFrame.unionByName, parts)
+    # A batch may hold two runs of a search on one day: the later one counts.
+    rows = history.latest_run(reduce(DataFrame.unionByName, parts).select(*FARE_COLUMNS))
     staging = scratch_dir(spark, "ingest-staging")
     written = f"{staging}/incoming"
     rows.write.mode("overwrite").parquet(written)

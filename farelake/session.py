@@ -68,22 +68,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster this must be set to a shared filesystem.  Only when it is unset
     (local runs and tests) a fresh private folder is created and registered.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        context.setCheckpointDir(configured)
         return configured
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="farelake-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    if not context.master.startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-checkpoint-"))
+    return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for a job's intermediate tables."""
-    root = checkpoint_dir(spark)
-    if "://" in root:
-        return f"{root.rstrip('/')}/{name}-{os.urandom(6).hex()}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """The path of a new sub-folder of the checkpoint folder; Spark makes it on the first write."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{os.urandom(6).hex()}"

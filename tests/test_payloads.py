@@ -71,7 +71,7 @@ def test_drop_hidden_city_by_hand(spark, request, folder):
             for option in (body.get("itineraries") or {}).get(direction) or []:
                 flight = (body.get("flights") or {}).get(option.get("flight")) or {}
                 segs = flight.get("segments") or []
-                usable = bool(segs) and (flight.get("count") or 0) >= len(segs)
+                usable = bool(segs) and (flight.get("count") is None or flight["count"] >= len(segs))
                 usable = usable and segs[0]["departure"]["airport"] in start and segs[-1]["arrival"]["airport"] in end
                 expected.add((p["search_id"], p["arrival_no"], direction, option.get("flight"), usable))
     got = {tuple(r) for r in oneway.drop_hidden_city(read_table(spark, root, "payloads"), read_table(spark, root, "metros")).collect()}
