@@ -9,12 +9,20 @@ PAYLOAD_KEY = ["search_id", "pass_no", "arrival_no"]
 
 
 def site_payloads(payloads: DataFrame, *sites: str) -> DataFrame:
-    """Payloads of the given sites with archived copies removed (copies share search, pass and arrival).
+    """Payloads of the given sites, archived copies included (copies share search, pass and arrival).
 
-    This moves whole bodies through a shuffle; jobs that only need a few fields of
-    each body use :func:`parsed_once` instead.
+    Dropping copies here would move whole bodies through a shuffle, so jobs drop the rows
+    that copies repeat after parsing, see :func:`without_copies`.
     """
-    return payloads.where(F.col("site").isin(*sites)).dropDuplicates(PAYLOAD_KEY)
+    return payloads.where(F.col("site").isin(*sites))
+
+
+def without_copies(rows: DataFrame, *places: str) -> DataFrame:
+    """Parsed rows once each, however often their response was archived.
+
+    ``places`` are the columns that say where in the response a row was.
+    """
+    return rows.dropDuplicates([*PAYLOAD_KEY, *places])
 
 
 def parsed_once(payloads: DataFrame, sites: tuple[str, ...], *fields: Column) -> DataFrame:

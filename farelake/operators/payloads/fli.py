@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.operators.payloads.common import site_payloads, wall_clock
+from farelake.operators.payloads.common import site_payloads, wall_clock, without_copies
 
 _FLIGHT = T.StructType(
     [
@@ -38,9 +38,9 @@ RESULTS_SCHEMA = T.ArrayType(T.ArrayType(_LEG))
 
 
 def fli_combinations(payloads: DataFrame) -> DataFrame:
-    """Every combination of every archived answer, with its position, copies removed."""
+    """Every combination of every archived answer, with its position."""
     answers = site_payloads(payloads, "fli").select(
-        "search_id", "arrival_no", "origin", "destination", "depart_date", "return_date", "nonstop_only", "fetched_at",
+        "search_id", "pass_no", "arrival_no", "origin", "destination", "depart_date", "return_date", "nonstop_only", "fetched_at",
         F.from_json("body", RESULTS_SCHEMA).alias("results"),
     )
     return answers.select("*", F.posexplode("results").alias("position", "combination")).drop("results")
@@ -66,9 +66,12 @@ def _leg(prefix: str, leg: Column) -> list[Column]:
             F.size(leg["layovers"]) > 0,
             F.aggregate(leg["layovers"], F.lit(0), lambda acc, x: acc + F.coalesce(x["duration"], F.lit(0))),
         ).alias(f"{prefix}_layover_min"),
-        F.exists(
-            F.arrays_zip(F.slice(flights, 1, F.greatest(F.size(flights) - 1, F.lit(0))).alias("a"), F.slice(flights, 2, F.greatest(F.size(flights) - 1, F.lit(0))).alias("b")),
-            lambda p: p["a"]["arrival_airport"] != p["b"]["departure_airport"],
+        F.when(
+            F.size(flights) > 1,
+            F.exists(
+                F.arrays_zip(F.slice(flights, 1, F.size(flights) - 1).alias("a"), F.slice(flights, 2, F.size(flights) - 1).alias("b")),
+                lambda p: p["a"]["arrival_airport"] != p["b"]["departure_airport"],
+            ),
         ).alias(f"{prefix}_airport_change"),
         first["aircraft"].alias(f"{prefix}_equipment"),
     ]
@@ -81,8 +84,9 @@ def pair_fli_legs(payloads: DataFrame) -> DataFrame:
     """
     combos = fli_combinations(payloads).where(F.size("combination") == 2)
     out, back = F.get(F.col("combination"), 0), F.get(F.col("combination"), 1)
-    return combos.select(
+    pairs = combos.select(
         "search_id",
+        "pass_no",
         "arrival_no",
         F.col("position").cast("int").alias("position"),
         F.coalesce(back["price"], out["price"]).alias("price"),
@@ -91,6 +95,7 @@ def pair_fli_legs(payloads: DataFrame) -> DataFrame:
         F.coalesce(back["currency"], out["currency"]).alias("currency"),
         "origin", "destination", "depart_date", "return_date", "nonstop_only", "fetched_at",
     )
+    return without_copies(pairs, "position").drop("pass_no")
 
 
 PAIR_FLI_LEGS_COLUMNS = [
@@ -124,7 +129,7 @@ FROM x WHERE json_array_length(combo) = 2
 
 
 def fli_offers(pairs: DataFrame) -> DataFrame:
-    """Two-leg combinations in the offer layout."""
-    return pairs.withColumn("site", F.lit("fli")).withColumn("booking_provider", F.lit("")).withColumn(
+    """Two-leg combinations with a price, in the offer layout."""
+    return pairs.where(F.col("price").isNotNull()).withColumn("site", F.lit("fli")).withColumn("booking_provider", F.lit("")).withColumn(
         "currency", F.coalesce("currency", F.lit("USD"))
     )

@@ -88,7 +88,7 @@ def _with_trip_airports(answers: DataFrame, metros: DataFrame) -> DataFrame:
 
 
 def parsed_answers(payloads: DataFrame) -> DataFrame:
-    """One-way answers parsed, archived copies removed."""
+    """One-way answers parsed. Archived copies repeat their flights, which every summary below takes once."""
     return site_payloads(payloads, "skiplagged").select(
         "search_id",
         "arrival_no",
@@ -319,6 +319,7 @@ def round_trip_tickets(payloads: DataFrame, metros: DataFrame) -> DataFrame:
     """Round-trip tickets from follow-up answers that nest priced returns under an outbound.
 
     Both flights must be usable: a hidden-city ticket or one to another city is left out.
+    An archived copy of an answer repeats its tickets; :func:`merge_cheapest_pairs` keeps one.
     """
     answers = _with_trip_airports(parsed_answers(payloads), metros)
     outs = answers.select("*", F.posexplode("answer.itineraries.outbound").alias("out_pos", "out"))

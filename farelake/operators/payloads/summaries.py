@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.operators.payloads.common import site_payloads
+from farelake.operators.payloads.common import site_payloads, without_copies
 
 LEGS = {"outbound": "departure_flight_", "return": "return_flight_"}
 _FIELDS = ["airline", "stops", "duration", "departure_description", "arrival_description"]
@@ -75,7 +75,7 @@ def yearless_moment(text: Column, leg_date: Column) -> Column:
 def parse_summary_listings(payloads: DataFrame) -> DataFrame:
     """One row per priced listing: price and typed times, durations and stops of both legs."""
     answers = site_payloads(payloads, "flightpowers").select(
-        "search_id", "arrival_no", "origin", "destination", "depart_date", "return_date", "nonstop_only", "fetched_at",
+        "search_id", "pass_no", "arrival_no", "origin", "destination", "depart_date", "return_date", "nonstop_only", "fetched_at",
         F.from_json("body", LISTING_SCHEMA).alias("listings"),
     )
     items = answers.select("*", F.posexplode("listings").alias("position", "item")).where(
@@ -92,16 +92,19 @@ def parse_summary_listings(payloads: DataFrame) -> DataFrame:
             item[f"{prefix}stops"].alias(f"{leg}_stops"),
             item[f"{prefix}airline"].alias(f"{leg}_airline"),
         ]
-    return items.select(
+    listings = items.select(
         "search_id",
+        "pass_no",
         "arrival_no",
         F.col("position").cast("int").alias("position"),
         F.col("item.total_price_as_number").alias("price"),
         *columns,
         F.col("item.from_airport").alias("from_airport"),
         F.col("item.to_airport").alias("to_airport"),
+        F.col("item.price_range_in_relation_to_other_periods").alias("price_level"),
         "origin", "destination", "depart_date", "return_date", "nonstop_only", "fetched_at",
     )
+    return without_copies(listings, "position").drop("pass_no")
 
 
 SUMMARY_LISTING_COLUMNS = [
@@ -132,4 +135,5 @@ def summary_offers(listings: DataFrame) -> DataFrame:
         F.lit("USD").alias("currency"), F.lit("").alias("booking_provider"),
         *leg("outbound", "from_airport", "to_airport"),
         *leg("return", "to_airport", "from_airport"),
+        F.col("price_level").alias("price_prediction"),
     )

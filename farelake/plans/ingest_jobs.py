@@ -57,9 +57,7 @@ def finish(offer_rows: DataFrame, payloads: DataFrame, searches: DataFrame | Non
 
 def kayak_offers(payloads: DataFrame) -> DataFrame:
     """Seller-site offers: selected pages flattened, booking ids deduplicated, passes merged, prediction attached."""
-    pages = kayak.with_search_columns(kayak.selected_pages(payloads), payloads)
-    listed = kayak.dedup_booking_ids(kayak.flatten_seller_offers(kayak.booking_listings(pages)))
-    merged = kayak.merge_pass_offers(listed)
+    merged = kayak.merge_pass_offers(kayak.seller_offers(payloads))
     prediction = kayak.attach_prediction(payloads)
     return merged.drop("price_prediction", "price_prediction_change", "price_prediction_days").join(
         prediction, "search_id", "left"
@@ -70,11 +68,26 @@ def serp_offers(payloads: DataFrame) -> DataFrame:
     return itineraries.summarize_legs(itineraries.normalize_token_pairs(payloads))
 
 
-def one_way_offers(payloads: DataFrame, metros: DataFrame, rates: DataFrame) -> DataFrame:
-    """One-way options of nonstop searches keep only nonstop flights before pairing; pairs and tickets merged."""
-    options = oneway.one_way_options(payloads, metros).where(
-        ~F.coalesce(F.col("nonstop_only"), F.lit(False)) | F.coalesce(F.col("leg.stops") == 0, F.lit(True))
-    )
+def wanted_options(options: DataFrame, searches: DataFrame) -> DataFrame:
+    """One-way options that honour their search: nonstop flights if it asks for them, within its windows."""
+
+    def wanted(direction: str, leg: str) -> DataFrame:
+        side = options.where(F.col("direction") == direction).select(
+            "*", F.lit("skiplagged").alias("site"),
+            *[F.col(f"leg.{c}").alias(f"{leg}_{c}") for c in ("stops", "depart", "arrive")],
+        )
+        return offers.filter_constraints(side, searches, leg).select(options.columns)
+
+    nonstop = ~F.coalesce(F.col("nonstop_only"), F.lit(False)) | F.coalesce(F.col("leg.stops") == 0, F.lit(True))
+    return wanted("outbound", "outbound").unionByName(wanted("inbound", "return")).where(nonstop)
+
+
+def one_way_offers(payloads: DataFrame, metros: DataFrame, rates: DataFrame, searches: DataFrame | None = None) -> DataFrame:
+    """Pairs of wanted one-way options and round-trip tickets, merged.
+
+    Options are filtered before pairing, so that each is paired with the cheapest one that the search accepts.
+    """
+    options = wanted_options(oneway.one_way_options(payloads, metros), search_definitions(payloads, searches))
     merged = oneway.merge_cheapest_pairs(oneway.pair_one_ways(options), oneway.round_trip_tickets(payloads, metros))
     rows = oneway.one_way_offers(merged).withColumn("snapshot_date", _snapshot_day(F.col("fetched_at")))
     return offers.convert_currency(rows, rates).drop("snapshot_date")
@@ -88,11 +101,7 @@ def agency_offers(payloads: DataFrame, metros: DataFrame, rates: DataFrame) -> D
     dollars = offers.convert_currency(own.withColumn("snapshot_date", _snapshot_day(F.col("fetched_at"))), rates).drop(
         "snapshot_date"
     )
-    pair_key = [
-        "search_id", "outbound_depart", "outbound_arrive", "outbound_airline",
-        "return_depart", "return_arrive", "return_airline",
-    ]
-    best = dollars.groupBy(*pair_key).agg(
+    best = dollars.groupBy("search_id", "outbound_segment", "return_segment").agg(
         F.min_by(F.struct(*dollars.columns), F.struct(F.coalesce("price", F.lit(float("inf"))), "itinerary_pos")).alias("row")
     )
     return best.select("row.*")
@@ -111,14 +120,16 @@ def nested_offers(payloads: DataFrame, metros: DataFrame) -> DataFrame:
     return offers.filter_own_airports(flat, metros, keep_unknown=True)
 
 
-def site_offers(site: str, payloads: DataFrame, metros: DataFrame, rates: DataFrame) -> DataFrame:
+def site_offers(
+    site: str, payloads: DataFrame, metros: DataFrame, rates: DataFrame, searches: DataFrame | None = None
+) -> DataFrame:
     """Offers of one source, before constraints and stamping."""
     if site == "kayak":
         return kayak_offers(payloads)
     if site in ("serpapi", "searchapi"):
         return serp_offers(payloads.where(F.col("site") == site))
     if site == "skiplagged":
-        return one_way_offers(payloads, metros, rates)
+        return one_way_offers(payloads, metros, rates, searches)
     if site == "opodo":
         return agency_offers(payloads, metros, rates)
     if site == "flightpowers":
@@ -137,7 +148,7 @@ def ingest(
     lake = history_lake or scratch_dir(spark, "history")
     payloads = read_table(spark, root, "payloads")
     metros, rates = read_table(spark, root, "metros"), read_table(spark, root, "rates")
-    parts = [finish(site_offers(site, payloads, metros, rates), payloads, searches) for site in sites]
+    parts = [finish(site_offers(site, payloads, metros, rates, searches), payloads, searches) for site in sites]
     # A batch may hold two runs of a search on one day: the later one counts.
     rows = history.latest_run(reduce(DataFrame.unionByName, parts).select(*FARE_COLUMNS))
     staging = scratch_dir(spark, "ingest-staging")
@@ -190,7 +201,7 @@ def track_daily_snapshot(spark: SparkSession, root: str, history_lake: str, day:
     day_payloads = payloads.join(searches_of_day, "search_id", "left_semi")
     metros, rates = read_table(spark, root, "metros"), read_table(spark, root, "rates")
     searches = read_table(spark, root, "searches")
-    parts = [finish(site_offers(site, day_payloads, metros, rates), day_payloads, searches) for site in SITES]
+    parts = [finish(site_offers(site, day_payloads, metros, rates, searches), day_payloads, searches) for site in SITES]
     rows = reduce(DataFrame.unionByName, parts)
     staging = scratch_dir(spark, "track-staging")
     rows.write.mode("overwrite").parquet(f"{staging}/incoming")

@@ -17,27 +17,17 @@ def run_attach_price_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dedup_booking_ids(spark: SparkSession, root: str) -> DataFrame:
-    listings = kayak.booking_listings(kayak.selected_pages(read_table(spark, root, "payloads")))
-    keys = listings.select("search_id", "pass_no", "page", "result_pos", "option_pos", "booking_id")
-    return kayak.dedup_booking_ids(keys)
-
-
-def seller_offers(payloads: DataFrame) -> DataFrame:
-    """Seller-site offers of every selected page, with booking ids deduplicated per pass.
-
-    Each listing is flattened where its page was parsed; the dedup then shuffles
-    only the flat offer rows.
-    """
-    pages = kayak.with_search_columns(kayak.selected_pages(payloads), payloads)
-    return kayak.dedup_booking_ids(kayak.flatten_seller_offers(kayak.booking_listings(pages)))
+    payloads, columns = read_table(spark, root, "payloads"), ["search_id", "pass_no", "page", "result_pos", "option_pos", "booking_id"]
+    listings = kayak.booking_listings(kayak.complete_pages(payloads)).select("arrival_no", *columns)
+    return kayak.dedup_booking_ids(kayak.in_final_polls(listings, payloads)).select(*columns)
 
 
 def run_flatten_seller_offers(spark: SparkSession, root: str) -> DataFrame:
-    return seller_offers(read_table(spark, root, "payloads"))
+    return kayak.seller_offers(read_table(spark, root, "payloads"))
 
 
 def run_merge_pass_offers(spark: SparkSession, root: str) -> DataFrame:
-    return kayak.merge_pass_offers(seller_offers(read_table(spark, root, "payloads")))
+    return kayak.merge_pass_offers(kayak.seller_offers(read_table(spark, root, "payloads")))
 
 
 def run_drop_hidden_city(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.operators.payloads import fli, kayak, oneway, summaries
+from farelake.plans import payload_jobs
 from farelake.sources.tables import read_table
 from tests.compare import assert_same_bag, normalised
 
@@ -44,9 +45,7 @@ def test_attach_prediction(spark, request, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_dedup_booking_ids(spark, request, folder):
     root = request.getfixturevalue(folder)
-    listings = kayak.booking_listings(kayak.selected_pages(read_table(spark, root, "payloads")))
-    keys = listings.select("search_id", "pass_no", "page", "result_pos", "option_pos", "booking_id")
-    out = kayak.dedup_booking_ids(keys)
+    out = payload_jobs.run_dedup_booking_ids(spark, root)
     assert_same_bag(out, root, kayak.DEDUP_BOOKING_IDS_SQL)
 
 
