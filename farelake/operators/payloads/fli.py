@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.operators.payloads.common import site_payloads, wall_clock, without_copies
+from farelake.operators.payloads.legs import leg, leg_columns, leg_summary, segment, total_minutes
 
 _FLIGHT = T.StructType(
     [
@@ -46,35 +47,31 @@ def fli_combinations(payloads: DataFrame) -> DataFrame:
     return answers.select("*", F.posexplode("results").alias("position", "combination")).drop("results")
 
 
-def _leg(prefix: str, leg: Column) -> list[Column]:
-    flights = leg["legs"]
-    first = F.get(flights, 0)
-    last = F.get(flights, F.size(flights) - 1)
-    return [
-        first["airline"].alias(f"{prefix}_airline"),
-        F.when(first["operating_airline"] != first["airline"], first["operating_airline"]).alias(f"{prefix}_operated_by"),
-        wall_clock(first["departure_datetime"]).alias(f"{prefix}_depart"),
-        wall_clock(last["arrival_datetime"]).alias(f"{prefix}_arrive"),
-        first["departure_airport"].alias(f"{prefix}_from"),
-        last["arrival_airport"].alias(f"{prefix}_to"),
-        leg["stops"].alias(f"{prefix}_stops"),
-        leg["duration"].alias(f"{prefix}_duration_min"),
-        F.when(F.size(leg["layovers"]) > 0, F.array_join(F.transform(leg["layovers"], lambda x: x["airport"]), ",")).alias(
-            f"{prefix}_layover_airports"
-        ),
-        F.when(
-            F.size(leg["layovers"]) > 0,
-            F.aggregate(leg["layovers"], F.lit(0), lambda acc, x: acc + F.coalesce(x["duration"], F.lit(0))),
-        ).alias(f"{prefix}_layover_min"),
-        F.when(
-            F.size(flights) > 1,
-            F.exists(
-                F.arrays_zip(F.slice(flights, 1, F.size(flights) - 1).alias("a"), F.slice(flights, 2, F.size(flights) - 1).alias("b")),
-                lambda p: p["a"]["arrival_airport"] != p["b"]["departure_airport"],
-            ),
-        ).alias(f"{prefix}_airport_change"),
-        first["aircraft"].alias(f"{prefix}_equipment"),
-    ]
+def _leg(result: Column) -> Column:
+    """A one-way result as a leg summary."""
+
+    def flown(f: Column) -> Column:
+        return segment(
+            airline=f["airline"],
+            operated_by=F.when(f["operating_airline"] != f["airline"], f["operating_airline"]),
+            flight_number=f["flight_number"],
+            from_airport=f["departure_airport"],
+            to_airport=f["arrival_airport"],
+            depart=wall_clock(f["departure_datetime"]),
+            arrive=wall_clock(f["arrival_datetime"]),
+            duration_min=f["duration"],
+            aircraft=f["aircraft"],
+        )
+
+    layovers = result["layovers"]
+    stated = leg(
+        segments=F.transform(result["legs"], flown),
+        stops=result["stops"],
+        duration_min=result["duration"],
+        layover_airports=F.when(F.size(layovers) > 0, F.transform(layovers, lambda x: x["airport"])),
+        layover_min=total_minutes(F.transform(layovers, lambda x: x["duration"])),
+    )
+    return leg_summary(stated)
 
 
 def pair_fli_legs(payloads: DataFrame) -> DataFrame:
@@ -90,12 +87,13 @@ def pair_fli_legs(payloads: DataFrame) -> DataFrame:
         "arrival_no",
         F.col("position").cast("int").alias("position"),
         F.coalesce(back["price"], out["price"]).alias("price"),
-        *_leg("outbound", out),
-        *_leg("return", back),
+        _leg(out).alias("outbound"),
+        _leg(back).alias("return"),
         F.coalesce(back["currency"], out["currency"]).alias("currency"),
         "origin", "destination", "depart_date", "return_date", "nonstop_only", "fetched_at",
     )
-    return without_copies(pairs, "position").drop("pass_no")
+    flat = pairs.select("*", *leg_columns("outbound", F.col("outbound")), *leg_columns("return", F.col("return")))
+    return without_copies(flat.drop("outbound", "return"), "position").drop("pass_no")
 
 
 PAIR_FLI_LEGS_COLUMNS = [

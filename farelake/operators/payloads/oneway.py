@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from farelake.operators.offers import metro_airports
 from farelake.operators.payloads.common import site_payloads, wall_clock
+from farelake.operators.payloads.legs import leg, leg_columns, leg_summary, segment
 
 _POINT = T.StructType([T.StructField("time", T.StringType()), T.StructField("airport", T.StringType())])
 _SEGMENT = T.StructType(
@@ -180,29 +181,21 @@ def drop_hidden_city(payloads: DataFrame, metros: DataFrame) -> DataFrame:
     )
 
 
-def _leg_columns(flight: Column, airlines: Column) -> list[Column]:
-    segments = flight["segments"]
-    first = F.get(segments, 0)
-    last = F.get(segments, F.size(segments) - 1)
-    code = first["airline"]
-    inner = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-    following = F.slice(segments, 2, F.greatest(F.size(segments) - 1, F.lit(0)))
-    pairs = F.arrays_zip(inner.alias("a"), following.alias("b"))
-    gaps = F.transform(
-        pairs, lambda p: F.timestamp_diff("MINUTE", wall_clock(p["a"]["arrival"]["time"]), wall_clock(p["b"]["departure"]["time"]))
-    )
-    flown = F.aggregate(segments, F.lit(0).cast("long"), lambda acc, s: acc + F.coalesce(s["duration"], F.lit(0)))
-    return [
-        F.coalesce(F.try_element_at(airlines, code)["name"], code).alias("airline"),
-        wall_clock(first["departure"]["time"]).alias("depart"),
-        wall_clock(last["arrival"]["time"]).alias("arrive"),
-        first["departure"]["airport"].alias("from"),
-        last["arrival"]["airport"].alias("to"),
-        (F.size(segments) - 1).alias("stops"),
-        F.array_join(F.transform(inner, lambda s: s["arrival"]["airport"]), ",").alias("layover_airports"),
-        F.aggregate(gaps, F.lit(0).cast("long"), lambda acc, g: acc + g).cast("int").alias("layover_min"),
-        (flown / 60).cast("int").alias("flown_min"),
-    ]
+def _leg(flight: Column, airlines: Column) -> Column:
+    """A flight of an answer as a leg summary, its airlines by name where the answer has one."""
+
+    def ridden(s: Column) -> Column:
+        return segment(
+            airline=F.coalesce(F.try_element_at(airlines, s["airline"])["name"], s["airline"]),
+            flight_number=s["flight_number"],
+            from_airport=s["departure"]["airport"],
+            to_airport=s["arrival"]["airport"],
+            depart=wall_clock(s["departure"]["time"]),
+            arrive=wall_clock(s["arrival"]["time"]),
+            duration_min=s["duration"] / 60,
+        )
+
+    return leg_summary(leg(segments=F.transform(flight["segments"], ridden)))
 
 
 def one_way_options(payloads: DataFrame, metros: DataFrame) -> DataFrame:
@@ -210,6 +203,8 @@ def one_way_options(payloads: DataFrame, metros: DataFrame) -> DataFrame:
 
     The one-way and round-trip prices are independent minima over the answers
     that listed the flight; the flight's details follow its cheapest round trip.
+    ``option_data`` and ``flight_data`` are what the source wants back to list the flight's
+    returns; they follow the cheapest round trip that has them.
     """
     usable = one_way_flights(payloads, metros).where(F.col("usable"))
     detailed = usable.select(
@@ -224,19 +219,23 @@ def one_way_options(payloads: DataFrame, metros: DataFrame) -> DataFrame:
         "fetched_at",
         (F.col("one_way_cents") / 100).alias("one_way_price"),
         (F.col("round_trip_cents") / 100).alias("round_trip_price"),
-        F.struct(*_leg_columns(F.col("flight"), F.col("airlines"))).alias("leg"),
+        _leg(F.col("flight"), F.col("airlines")).alias("leg"),
+        F.nullif("option.data", F.lit("")).alias("option_data"),
+        F.nullif("flight.data", F.lit("")).alias("flight_data"),
         "arrival_no",
         "option_pos",
     )
+    order = F.struct(F.coalesce("round_trip_price", F.lit(float("inf"))), "arrival_no", "option_pos")
     return detailed.groupBy("search_id", "direction", "flight_id").agg(
         F.min("one_way_price").alias("one_way_price"),
         F.min("round_trip_price").alias("round_trip_price"),
         F.min_by(
             F.struct("origin", "destination", "depart_date", "return_date", "nonstop_only", "fetched_at", "leg"),
-            F.struct(F.coalesce("round_trip_price", F.lit(float("inf"))), "arrival_no", "option_pos"),
+            order,
         ).alias("info"),
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in ("option_data", "flight_data")],
         F.min(F.struct("arrival_no", "option_pos")).alias("first_seen"),
-    ).select("search_id", "direction", "flight_id", "one_way_price", "round_trip_price", "info.*", "first_seen")
+    ).select("search_id", "direction", "flight_id", "one_way_price", "round_trip_price", "info.*", "first_seen", "option_data", "flight_data")
 
 
 def pair_one_ways(options: DataFrame) -> DataFrame:
@@ -295,6 +294,7 @@ def round_trip_candidates(options: DataFrame, k: int = 3) -> DataFrame:
 
     A candidate has a round-trip price, and one below one-way + cheapest return − $1 where both
     are known; these are worth a follow-up fetch of their returns, the cheapest ticket first.
+    That fetch needs ``option_data`` and ``flight_data``, so flights without them are left out.
     """
     cheapest_return = (
         options.where((F.col("direction") == "inbound") & F.col("one_way_price").isNotNull())
@@ -303,7 +303,8 @@ def round_trip_candidates(options: DataFrame, k: int = 3) -> DataFrame:
     )
     outs = options.where(F.col("direction") == "outbound").join(cheapest_return, "search_id", "left")
     paired = F.col("one_way_price") + F.col("cheapest_return")
-    worth = F.col("round_trip_price").isNotNull() & F.coalesce(F.col("round_trip_price") < paired - 1, F.lit(True))
+    fetchable = F.col("option_data").isNotNull() & F.col("flight_data").isNotNull()
+    worth = fetchable & F.col("round_trip_price").isNotNull() & F.coalesce(F.col("round_trip_price") < paired - 1, F.lit(True))
     ranked = outs.where(worth).withColumn(
         "rank",
         F.row_number().over(
@@ -311,7 +312,7 @@ def round_trip_candidates(options: DataFrame, k: int = 3) -> DataFrame:
         ),
     )
     return ranked.where(F.col("rank") <= k).select(
-        "search_id", "flight_id", "one_way_price", "round_trip_price", "cheapest_return", "rank"
+        "search_id", "flight_id", "one_way_price", "round_trip_price", "cheapest_return", "rank", "option_data", "flight_data"
     )
 
 
@@ -342,8 +343,8 @@ def round_trip_tickets(payloads: DataFrame, metros: DataFrame) -> DataFrame:
         "return_date",
         "nonstop_only",
         "fetched_at",
-        F.struct(*_leg_columns(out_flight, F.col("answer.airlines"))).alias("outbound_leg"),
-        F.struct(*_leg_columns(in_flight, F.col("answer.airlines"))).alias("return_leg"),
+        _leg(out_flight, F.col("answer.airlines")).alias("outbound_leg"),
+        _leg(in_flight, F.col("answer.airlines")).alias("return_leg"),
         source_rank(1, "arrival_no", "out_pos", "in_pos").alias("source_rank"),
     )
 
@@ -359,23 +360,6 @@ def merge_cheapest_pairs(pairs: DataFrame, tickets: DataFrame) -> DataFrame:
 
 def one_way_offers(merged: DataFrame) -> DataFrame:
     """Merged pairs in the offer layout (site, route, price and both legs)."""
-
-    def leg(prefix: str, col: str) -> list[Column]:
-        return [
-            F.col(f"{col}.airline").alias(f"{prefix}_airline"),
-            F.lit(None).cast("string").alias(f"{prefix}_operated_by"),
-            F.col(f"{col}.depart").alias(f"{prefix}_depart"),
-            F.col(f"{col}.arrive").alias(f"{prefix}_arrive"),
-            F.col(f"{col}.from").alias(f"{prefix}_from"),
-            F.col(f"{col}.to").alias(f"{prefix}_to"),
-            F.col(f"{col}.stops").alias(f"{prefix}_stops"),
-            (F.col(f"{col}.flown_min") + F.coalesce(F.col(f"{col}.layover_min"), F.lit(0))).alias(f"{prefix}_duration_min"),
-            F.when(F.col(f"{col}.layover_airports") != "", F.col(f"{col}.layover_airports")).alias(f"{prefix}_layover_airports"),
-            F.when(F.col(f"{col}.stops") > 0, F.col(f"{col}.layover_min")).alias(f"{prefix}_layover_min"),
-            F.lit(None).cast("boolean").alias(f"{prefix}_airport_change"),
-            F.lit(None).cast("string").alias(f"{prefix}_equipment"),
-        ]
-
     return merged.select(
         "search_id",
         "fetched_at",
@@ -388,6 +372,6 @@ def one_way_offers(merged: DataFrame) -> DataFrame:
         F.round("price", 2).alias("price"),
         F.lit("USD").alias("currency"),
         F.lit("").alias("booking_provider"),
-        *leg("outbound", "outbound_leg"),
-        *leg("return", "return_leg"),
+        *leg_columns("outbound", F.col("outbound_leg")),
+        *leg_columns("return", F.col("return_leg")),
     )

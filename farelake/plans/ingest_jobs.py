@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.time import instant_to_wall_clock
 from farelake.operators import history, offers
-from farelake.operators.payloads import fli, itineraries, kayak, oneway, summaries
+from farelake.operators.payloads import fli, itineraries, kayak, legs, oneway, summaries
 from farelake.schemas import FARE_COLUMNS, OFFER_COLUMNS, SEARCHES_SCHEMA, WINDOW_COLUMNS
 from farelake.session import scratch_dir
 from farelake.sources.lake import replace_searches, scan_snapshots
@@ -65,7 +65,7 @@ def kayak_offers(payloads: DataFrame) -> DataFrame:
 
 
 def serp_offers(payloads: DataFrame) -> DataFrame:
-    return itineraries.summarize_legs(itineraries.normalize_token_pairs(payloads))
+    return legs.summarize_legs(itineraries.normalize_token_pairs(payloads))
 
 
 def wanted_options(options: DataFrame, searches: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def one_way_offers(payloads: DataFrame, metros: DataFrame, rates: DataFrame, sea
 def agency_offers(payloads: DataFrame, metros: DataFrame, rates: DataFrame) -> DataFrame:
     """Travel-agency itineraries at the searched airports, in dollars, cheapest per search and leg pair."""
     linked = itineraries.normalize_linked_itineraries(payloads, kayak.select_responses(payloads))
-    flat = itineraries.summarize_legs(linked)
+    flat = legs.summarize_legs(linked)
     own = offers.filter_own_airports(flat, metros)
     dollars = offers.convert_currency(own.withColumn("snapshot_date", _snapshot_day(F.col("fetched_at"))), rates).drop(
         "snapshot_date"
@@ -116,7 +116,7 @@ def fli_offers(payloads: DataFrame) -> DataFrame:
 
 
 def nested_offers(payloads: DataFrame, metros: DataFrame) -> DataFrame:
-    flat = itineraries.summarize_legs(itineraries.normalize_nested_returns(payloads))
+    flat = legs.summarize_legs(itineraries.normalize_nested_returns(payloads))
     return offers.filter_own_airports(flat, metros, keep_unknown=True)
 
 

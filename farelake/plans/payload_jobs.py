@@ -66,30 +66,30 @@ def run_parse_summary_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summarize_itinerary_legs(spark: SparkSession, root: str) -> DataFrame:
     """Flat leg columns of every nested itinerary the token-paired and nested-return sources give."""
-    from farelake.operators.payloads import itineraries
+    from farelake.operators.payloads import itineraries, legs
 
     payloads = read_table(spark, root, "payloads")
     nested = itineraries.normalize_token_pairs(payloads).unionByName(
         itineraries.normalize_nested_returns(payloads), allowMissingColumns=True
     )
-    return itineraries.summarize_legs(nested)
+    return legs.summarize_legs(nested)
 
 
 def run_pair_return_tokens(spark: SparkSession, root: str) -> DataFrame:
-    from farelake.operators.payloads import itineraries
+    from farelake.operators.payloads import itineraries, legs
 
-    return itineraries.summarize_legs(itineraries.normalize_token_pairs(read_table(spark, root, "payloads")))
+    return legs.summarize_legs(itineraries.normalize_token_pairs(read_table(spark, root, "payloads")))
 
 
 def run_resolve_linked_itineraries(spark: SparkSession, root: str) -> DataFrame:
-    from farelake.operators.payloads import itineraries
+    from farelake.operators.payloads import itineraries, legs
 
     payloads = read_table(spark, root, "payloads")
     linked = itineraries.normalize_linked_itineraries(payloads, kayak.select_responses(payloads))
-    return itineraries.summarize_legs(linked)
+    return legs.summarize_legs(linked)
 
 
 def run_expand_nested_returns(spark: SparkSession, root: str) -> DataFrame:
-    from farelake.operators.payloads import itineraries
+    from farelake.operators.payloads import itineraries, legs
 
-    return itineraries.summarize_legs(itineraries.normalize_nested_returns(read_table(spark, root, "payloads")))
+    return legs.summarize_legs(itineraries.normalize_nested_returns(read_table(spark, root, "payloads")))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.operators import offers
-from farelake.operators.payloads import itineraries, kayak, oneway
+from farelake.operators.payloads import itineraries, kayak, legs, oneway
 from farelake.schemas import FARES_SCHEMA
 
 
 def test_leg_summary_with_airport_change(spark):
     """Flights of 210 and 780 min, landing JFK 10:30 and leaving LGA 12:00: one stop, 90 min, a change, 1,080 min."""
-    seg = T.StructType(itineraries.SEGMENT_TYPE.fields)
-    leg_type = itineraries.LEG_TYPE
+    seg = T.StructType(legs.SEGMENT_TYPE.fields)
+    leg_type = legs.LEG_TYPE
     flights = [
         {"airline": "A1", "from_airport": "SFO", "to_airport": "JFK", "depart": dt.datetime(2027, 1, 8, 4, 0),
          "arrive": dt.datetime(2027, 1, 8, 10, 30), "duration_min": 210, "cabin": "Economy"},
@@ -35,7 +35,7 @@ def test_leg_summary_with_airport_change(spark):
         T.StructField("return_date", T.DateType()), T.StructField("price", T.DoubleType()),
         T.StructField("currency", T.StringType()), T.StructField("outbound", leg_type), T.StructField("inbound", leg_type),
     ])
-    out = itineraries.summarize_legs(spark.createDataFrame([row], schema)).collect()[0]
+    out = legs.summarize_legs(spark.createDataFrame([row], schema)).collect()[0]
     assert out["outbound_stops"] == 1 and out["outbound_layover_min"] == 90
     assert out["outbound_airport_change"] is True and out["outbound_duration_min"] == 1080
     assert out["outbound_layover_airports"] == "JFK" and out["cabin_class"] == "Economy,Premium"
@@ -134,6 +134,6 @@ def test_token_pairs_take_the_cheapest_outbound(spark):
         _payload("s", "serpapi", 2, "t2", returns),  # archived twice
     ]
     pairs = itineraries.normalize_token_pairs(spark.createDataFrame(rows, PAYLOADS_SCHEMA))
-    flat = itineraries.summarize_legs(pairs).collect()
+    flat = legs.summarize_legs(pairs).collect()
     assert sorted(r["price"] for r in flat) == [1100.0, 1250.0]
     assert {r["return_depart"] for r in flat} == {dt.datetime(2027, 1, 10, 8, 0), dt.datetime(2027, 1, 10, 12, 0)}

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from farelake.operators.payloads import fli, itineraries, kayak, summaries
+from farelake.operators.payloads import fli, itineraries, kayak, legs, oneway, summaries
 from farelake.plans import ingest_jobs
 from farelake.schemas import PAYLOADS_SCHEMA, SEARCHES_SCHEMA, TABLE_SCHEMAS
 
@@ -53,7 +53,7 @@ def _agency_answer():
 def test_agency_itineraries_may_connect_at_an_unknown_airport(spark):
     payloads = _payloads(spark, "opodo", _agency_answer())
     found = itineraries.normalize_linked_itineraries(payloads, kayak.select_responses(payloads))
-    rows = itineraries.summarize_legs(found).collect()
+    rows = legs.summarize_legs(found).collect()
     assert [(r["itinerary_pos"], r["outbound_segment"], r["return_segment"]) for r in rows] == [(0, "via", "back")]
     row = rows[0]
     assert (row["outbound_from"], row["outbound_to"], row["outbound_stops"], row["outbound_airline"]) == ("AAA", "BBB", 1, "XX")
@@ -75,7 +75,7 @@ def test_token_pairs_read_both_time_formats(spark, point, hour):
         return {"best_flights": [{"price": 100, "departure_token": token, "flights": [flight]}]}
 
     payloads = _payloads(spark, "searchapi", option("t"), ("t", option()))
-    rows = itineraries.summarize_legs(itineraries.normalize_token_pairs(payloads)).collect()
+    rows = legs.summarize_legs(itineraries.normalize_token_pairs(payloads)).collect()
     assert [r["outbound_depart"] for r in rows] == [dt.datetime(2027, 1, 8, hour, 5)]
 
 
@@ -118,3 +118,19 @@ def test_one_ways_are_paired_within_the_search_windows(spark):
     none = (spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("metros", "rates"))
     rows = ingest_jobs.one_way_offers(_payloads(spark, "skiplagged", body), *none, searches).collect()
     assert sorted((r["price"], r["return_depart"].hour) for r in rows) == [(80.0, 12), (90.0, 12)]
+
+
+def test_one_way_options_tell_airport_changes_and_carry_lookup_data(spark):
+    def segment(start, end, hour):
+        times = ({"airport": a, "time": f"{OUT}T{h:02}:00:00"} for a, h in ((start, hour), (end, hour + 1)))
+        return dict(zip(("departure", "arrival"), times, strict=True), airline="XX", duration=3600)
+
+    flight = {"count": 2, "data": "flight", "segments": [segment("AAA", "CCC", 8), segment("DDD", "BBB", 11)]}
+    listed = [{"flight": "o", "min_round_trip_price": 9000, "data": "dear"}, {"flight": "o", "min_round_trip_price": 8000, "data": "cheap"}]
+    body = {"airlines": {"XX": {"name": "Air X"}}, "flights": {"o": flight}, "itineraries": {"outbound": listed}}
+    metros = spark.createDataFrame([], TABLE_SCHEMAS["metros"])
+    (row,) = oneway.one_way_options(_payloads(spark, "skiplagged", body), metros).collect()
+    assert (row["option_data"], row["flight_data"], row["round_trip_price"]) == ("cheap", "flight", 80.0)
+    leg = row["leg"]
+    assert (leg["airline"], leg["stops"], leg["airport_change"], leg["layover_airports"]) == ("Air X", 1, True, "CCC")
+    assert (leg["layover_min"], leg["duration_min"]) == (120, 240)

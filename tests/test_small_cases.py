@@ -71,13 +71,15 @@ def test_tickets_with_an_unusable_flight_are_left_out(spark):
 def test_candidates_have_a_round_trip_price_that_beats_pairing(spark):
     options = spark.createDataFrame(
         [
-            ("s", "inbound", "r", 50.0, None, 0),
-            ("s", "outbound", "no ticket", 10.0, None, 1),
-            ("s", "outbound", "dear", 60.0, 109.5, 2),
-            ("s", "outbound", "second", 60.0, 100.0, 3),
-            ("s", "outbound", "first", 70.0, 90.0, 4),
+            ("s", "inbound", "r", 50.0, None, 0, None, None),
+            ("s", "outbound", "no ticket", 10.0, None, 1, "o", "f"),
+            ("s", "outbound", "dear", 60.0, 109.5, 2, "o", "f"),
+            ("s", "outbound", "second", 60.0, 100.0, 3, "o", "f"),
+            ("s", "outbound", "first", 70.0, 90.0, 4, "o", "f"),
+            ("s", "outbound", "can't be looked up", 70.0, 80.0, 5, "o", None),
         ],
-        "search_id string, direction string, flight_id string, one_way_price double, round_trip_price double, first_seen int",
+        "search_id string, direction string, flight_id string, one_way_price double, round_trip_price double, first_seen int, "
+        "option_data string, flight_data string",
     )
     found = oneway.round_trip_candidates(options).orderBy("rank").collect()
     assert [r["flight_id"] for r in found] == ["first", "second"]
