@@ -83,14 +83,18 @@ def replace_snapshot(history: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(incoming.select(*history.columns))
 
 
+def missing_searches(local: DataFrame, published: DataFrame) -> DataFrame:
+    """The latest run of each published search of which the local copy has no row."""
+    return latest_run(join_null_safe(published, search_keys(local), SEARCH_KEY, "left_anti"))
+
+
 def merge_published(local: DataFrame, published: DataFrame) -> DataFrame:
     """Local rows plus the latest run of each published search the local copy lacks.
 
     Local rows always win, even where the published run is newer; merging the
     result again with the same published history adds nothing.
     """
-    missing = join_null_safe(published, search_keys(local), SEARCH_KEY, "left_anti")
-    return local.unionByName(latest_run(missing).select(*local.columns))
+    return local.unionByName(missing_searches(local, published).select(*local.columns))
 
 
 def pending_searches(searches: DataFrame, fares: DataFrame, day) -> DataFrame:

@@ -117,19 +117,16 @@ def run_quarantine_implausible_fares(spark: SparkSession, root: str, out: str |
     return spark.read.parquet(f"{out}/quarantine").select(*FARE_COLUMNS, "reason")
 
 
-def run_pull_published_history(spark: SparkSession, lake: str, local: str, out: str | None = None) -> DataFrame:
-    """The pull job: scan a published lake, keep each search's latest run, merge into a local history.
+def run_pull_published_history(spark: SparkSession, lake: str, local: str) -> DataFrame:
+    """The pull job: add each published search that the local history lacks, with its latest run.
 
-    ``local`` is a lake folder (it may not exist yet: the history then starts
-    empty).  The merged history is written as a new lake under ``out`` and read
-    back; running the job again on its own output adds nothing.
+    ``lake`` and ``local`` are lake folders; ``local`` may not exist yet. New files are added to the
+    days that gain searches and nothing else is written, so a second run adds no rows and no files.
+    Returns the local history.
     """
-    out = out or scratch_dir(spark, "pulled-history")
-    published = scan_snapshots(spark, lake)
-    local_rows = _scan_or_empty(spark, local)
-    merged = history.merge_published(local_rows, published)
-    write_days(merged, out)
-    return scan_snapshots(spark, out)
+    missing = history.missing_searches(_scan_or_empty(spark, local), scan_snapshots(spark, lake))
+    write_days(missing, local, add=True)
+    return scan_snapshots(spark, local)
 
 
 def _scan_or_empty(spark: SparkSession, root: str) -> DataFrame:

@@ -36,8 +36,8 @@ def stored_columns(spark: SparkSession, root: str) -> list[str]:
     return spark.read.option("mergeSchema", True).parquet(root).columns
 
 
-def write_days(df: DataFrame, root: str) -> None:
-    """Write rows into the lake, replacing exactly the day partitions present in ``df``.
+def write_days(df: DataFrame, root: str, add: bool = False) -> None:
+    """Write rows into the lake, replacing exactly the day partitions present in ``df``, or with ``add`` adding to them.
 
     Dynamic partition overwrite stages the new files and swaps each touched day at
     job commit, so other days are never rewritten and a failed job leaves the old
@@ -45,13 +45,14 @@ def write_days(df: DataFrame, root: str) -> None:
     the table has): one task writes a
     contiguous key range, so a large day is spread over many tasks (no single task
     per day) while each file stays sorted by search and Parquet row-group
-    statistics prune route filters.
+    statistics prune route filters.  All rows of a search land in one file, so a search
+    is there whole or not at all, even after a write that broke off.
     """
     cluster = [c for c in SEARCH_KEY if c in df.columns]
     (
         df.repartitionByRange(*cluster)
         .sortWithinPartitions(*cluster)
-        .write.mode("overwrite")
+        .write.mode("append" if add else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy("snapshot_date")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators.history import latest_run
-from farelake.plans.history_jobs import flush_publish_queue
+from farelake.plans.history_jobs import flush_publish_queue, run_pull_published_history
 from farelake.schemas import FARES_SCHEMA, PUBLISH_QUEUE_SCHEMA
 from farelake.sources.export import export_results
 from farelake.sources.lake import publish_snapshot, scan_snapshots, stored_columns
@@ -110,3 +110,24 @@ def test_latest_run_keeps_ties_and_unstamped_keys(spark):
     assert out.count() == 4
     assert normalised(latest_run(out).collect()) == normalised(out.collect())
     assert out.where(F.col("origin") == "AAA").select(F.max("snapshot_datetime")).first()[0].hour == 14
+
+
+def test_pull_adds_only_missing_searches_and_a_second_one_writes_nothing(spark):
+    work = tempfile.mkdtemp(prefix="pull-")
+    lake, local = os.path.join(work, "lake"), os.path.join(work, "local")
+    known, new = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
+    rows = [_fare(known, price=5.0), _fare(new, 8, 6.0), _fare(new, 14, 7.0), _fare(new, 14, 7.0)]
+    for day in (known, new):
+        publish_snapshot(spark.createDataFrame(rows, FARES_SCHEMA), lake, day)
+    publish_snapshot(spark.createDataFrame([_fare(known, price=1.0)], FARES_SCHEMA), local, known)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(local) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    pulled = sorted(r["price"] for r in run_pull_published_history(spark, lake, local).collect())
+    after = files()
+    assert pulled == [1.0, 7.0, 7.0]
+    assert before < after and all(f"snapshot_date={new}" in f for f in after - before)
+    assert run_pull_published_history(spark, lake, local).count() == 3
+    assert files() == after
