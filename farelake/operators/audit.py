@@ -229,7 +229,7 @@ def column_null_trend(fares: DataFrame) -> DataFrame:
     )
     return long.select(
         "snapshot_date",
-        F.substring("column_name", 3, 100).alias("column_name"),
+        F.expr("substring(column_name, 3)").alias("column_name"),
         "rows",
         "nulls",
         (F.col("nulls") / F.col("rows")).alias("null_share"),
@@ -532,12 +532,18 @@ def audit_report(fares: DataFrame, records: DataFrame | None = None) -> DataFram
         )
         parts.append(coverage)
     findings = reduce(DataFrame.unionByName, parts)
-    verdict = findings.agg(
+    # The rollup's total row is the verdict, so the checks run once for both.
+    counted = findings.select(F.struct("check", "level", "detail").alias("finding"), "level").rollup("finding").agg(
+        F.grouping("finding").alias("total"),
+        F.count_if(F.col("level") == "fail").alias("failed"),
+        F.count_if(F.col("level") == "warn").alias("warned"),
+    )
+    verdict = F.struct(
         F.lit("verdict").alias("check"),
-        F.when(F.bool_or(F.col("level") == "fail"), "fail").otherwise("pass").alias("level"),
-        F.format_string("failed_checks=%d warnings=%d", F.count_if(F.col("level") == "fail"), F.count_if(F.col("level") == "warn")).alias("detail"),
+        F.when(F.col("failed") > 0, "fail").otherwise("pass").alias("level"),
+        F.format_string("failed_checks=%d warnings=%d", "failed", "warned").alias("detail"),
     )
-    return findings.unionByName(verdict)
+    return counted.select(F.when(F.col("total") == 1, verdict).otherwise(F.col("finding")).alias("row")).select("row.*")
 
 
 def _null_share_sql() -> str:

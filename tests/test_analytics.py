@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators import analytics as A
+from farelake.schemas import FARES_SCHEMA
 from farelake.sources.tables import read_table
 from tests.compare import assert_same_bag, duckdb_rows
 
 CASES = {
     "cheapest_series": (A.cheapest_series, A.CHEAPEST_SERIES_SQL),
-    "daily_inventory": (A.daily_inventory, A.DAILY_INVENTORY_SQL),
     "price_change": (A.price_change, A.PRICE_CHANGE_SQL),
-    "cheapest_by_class": (A.cheapest_by_class, A.CHEAPEST_BY_CLASS_SQL),
-    "cheapest_weekends": (lambda f: A.cheapest_weekends(f, "VRM", "KOA"), A.CHEAPEST_WEEKENDS_SQL),
-    "all_in_fares": (A.all_in_fares, A.ALL_IN_FARES_SQL),
     "prediction_backtest": (A.prediction_backtest, A.PREDICTION_BACKTEST_SQL),
     "cheapest_offer_rows": (A.cheapest_offer_rows, A.CHEAPEST_OFFER_ROWS_SQL),
     "price_by_days_out": (A.price_by_days_out, A.PRICE_BY_DAYS_OUT_SQL),
@@ -77,9 +76,6 @@ def test_route_quantiles_rank_error(spark, sf_dir):
 
 def test_cheapest_series_ignores_costlier_rows(spark):
     """Adding a row above a group's minimum leaves the series unchanged."""
-    from farelake.schemas import FARES_SCHEMA
-    import datetime as dt
-
     base = {c: None for c in FARES_SCHEMA.fieldNames()}
     day = dt.date(2026, 12, 1)
     rows = [
@@ -93,3 +89,50 @@ def test_cheapest_series_ignores_costlier_rows(spark):
     b = sorted(map(tuple, A.cheapest_series(more).collect()), key=str)
     assert a == b
     assert sorted(r["cheapest"] is None for r in A.cheapest_series(fares).collect()) == [False, True]
+
+
+FIRST, SECOND = (dt.date(2027, 1, 8), dt.date(2027, 1, 10)), (dt.date(2027, 1, 15), dt.date(2027, 1, 17))
+
+
+@pytest.fixture(scope="module")
+def two_days(spark):
+    """Fares of one route: a cheap one of an earlier day, and five of the latest day."""
+    columns = "day price trip cabin_class outbound_airline stops minutes checked_bag_fee carry_on_fee".split()
+    listed = [
+        (1, 10.0, FIRST, "Economy", "A1", (0, 0), (60, 60), None, None),
+        (2, 100.0, FIRST, "Economy", "A1", (1, 0), (1200, 300), 30.0, None),
+        (2, 150.0, FIRST, "Economy", "A2", (0, 0), (300, 300), None, None),
+        (2, 120.0, FIRST, "Economy", "A1", (1, 1), (1080, 1080), None, 5.0),
+        (2, 50.0, FIRST, "Business", "A2", (0, 0), (300, 300), 200.0, None),
+        (2, 40.0, SECOND, "First", "A3", (0, 0), (300, 300), None, None),
+    ]
+    rows = []
+    for values in listed:
+        row = dict(zip(columns, values, strict=True), origin="AAA", destination="BBB")
+        row["snapshot_date"] = dt.date(2026, 12, row["day"])
+        row["depart_date"], row["return_date"] = row["trip"]
+        row["outbound_stops"], row["return_stops"] = row["stops"]
+        row["outbound_duration_min"], row["return_duration_min"] = row["minutes"]
+        rows.append(tuple(row.get(c) for c in FARES_SCHEMA.fieldNames()))
+    return spark.createDataFrame(rows, FARES_SCHEMA)
+
+
+def test_cheapest_by_class_of_the_latest_day(two_days):
+    assert [tuple(r) for r in A.cheapest_by_class(two_days).collect()] == [(*FIRST, 150.0, 120.0, 100.0)]
+
+
+def test_cheapest_weekends_come_cheapest_first(two_days):
+    found = [tuple(r) for r in A.cheapest_weekends(two_days, "AAA", "BBB").collect()]
+    assert found == [(*SECOND, 40.0), (*FIRST, 50.0)]
+    assert [tuple(r) for r in A.cheapest_weekends(two_days, "AAA", "BBB", k=1).collect()] == found[:1]
+    assert A.cheapest_weekends(two_days, "BBB", "AAA").count() == 0
+
+
+def test_all_in_fares_add_the_known_bag_fees(two_days):
+    found = [(r["outbound_airline"], r["all_in"]) for r in A.all_in_fares(two_days).collect()]
+    assert found == [("A3", 40.0), ("A1", 125.0), ("A2", 150.0)]
+
+
+def test_daily_inventory_counts_rows_routes_and_departures(two_days):
+    found = A.daily_inventory(two_days).orderBy("snapshot_date").collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 1, 1), (5, 1, 2)]
