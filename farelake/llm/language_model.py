@@ -2,7 +2,8 @@
 
 The filter holds no keys and no numbers. A count is quantised to a level on a logarithmic
 scale, and the n-gram is put in once for each level up to its own; probing for level 1, 2, ...
-until one is missing gives the level back.
+until one is missing gives the level back. All n-grams of a corpus are held: the filter is cut by
+key into segments of bounded size, and a task has only some of them in memory at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from farelake.llm.tables import saved, slices
 
 # Stands for the end of a text, and before its first word; no word is hashed with this seed.
 END = xxhash.xxh64_intdigest(b"", 1)
-SEGMENTS = 64
 PROBES = 4
 BITS_PER_ENTRY = 8
 
@@ -45,46 +45,54 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
 
 
 class Filter(NamedTuple):
-    """``bits`` of all segments, the least count held (``floor``) and the ratio of levels (``base``)."""
+    """``parts`` hold the bits of ``segments`` segments, as many each; ``base`` is the ratio of levels."""
 
-    bits: np.ndarray
-    floor: int
+    parts: list[Broadcast]
+    segments: int
     base: float
 
-    def probe(self, keys: np.ndarray, level: int) -> np.ndarray:
-        """Whether each key was put in for ``level``."""
-        alive = np.arange(len(keys))
-        for place in places(keys, level, self.bits.shape[1] * 8):
-            segment = (keys[alive] % np.uint64(SEGMENTS)).astype(np.int64)
-            at = place[alive]
-            hit = self.bits[segment, at >> 3] >> (at & 7).astype(np.uint8) & 1
-            alive = alive[hit.astype(bool)]
-        found = np.zeros(len(keys), dtype=bool)
-        found[alive] = True
-        return found
-
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, rounded down to its level; 0 if it isn't held."""
         unique, place = np.unique(keys, return_inverse=True)
-        level, alive, counts = 1, np.arange(len(unique)), np.zeros(len(unique))
-        while len(alive := alive[self.probe(unique[alive], level)]):
-            counts[alive] = self.floor * self.base ** (level - 1)
-            level += 1
+        part, segment = np.divmod((unique % np.uint64(self.segments)).astype(np.int64), self.segments // len(self.parts))
+        counts = np.zeros(len(unique))
+        for n, held in enumerate(self.parts):
+            mine = np.flatnonzero(part == n)
+            for alive in np.array_split(mine, len(mine) // (1 << 17) + 1):
+                level = 1
+                while len(alive := alive[probe(held.value, segment[alive], unique[alive], level)]):
+                    counts[alive] = self.base ** (level - 1)
+                    level += 1
+            if len(self.parts) > 1:
+                # A broadcast keeps what it has read; without it, the next use reads the local file again.
+                del held._value
         return counts[place]
 
 
-def places(keys: np.ndarray, level: int, size: int) -> list[np.ndarray]:
+def probe(bits: np.ndarray, segment: np.ndarray, keys: np.ndarray, level: int) -> np.ndarray:
+    """Whether each key was put into its segment, a row of ``bits``, for ``level``."""
+    alive = np.arange(len(keys))
+    for place in places(keys, level, bits.shape[1] * 8):
+        at = place[alive]
+        hit = bits[segment[alive], at >> 3] >> (at & 7).astype(np.uint8) & 1
+        alive = alive[hit.astype(bool)]
+    found = np.zeros(len(keys), dtype=bool)
+    found[alive] = True
+    return found
+
+
+def places(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
     """The bits of a segment of ``size`` bits that stand for each key at ``level``."""
     one = mixed(keys + np.uint64(level))
     two = mixed(one) | np.uint64(1)
-    return [((one + np.uint64(i) * two) % np.uint64(size)).astype(np.int64) for i in range(PROBES)]
+    return (((one + np.uint64(i) * two) % np.uint64(size)).astype(np.int64) for i in range(PROBES))
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
     """How often each word (``words`` 1) and each pair of words (2) occurs; ``key`` is its hash."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches):
             tokens = [tokens_of(text) for text in batch["text"]]
             for words, keys in ((1, tokens), (2, [pairs_of(t) for t in tokens])):
                 key, count = np.unique(np.concatenate(keys), return_counts=True)
@@ -94,12 +102,18 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("words", "key").agg(F.sum("count").alias("count"))
 
 
-def build_filter(counts: DataFrame, floor: int, base: float) -> Filter:
-    """The filter of all ``counts`` of ``floor`` or more, each segment made by one task."""
-    level = F.floor(F.log(base, F.col("count") / floor) + 1e-9).cast("int") + 1
-    held = counts.where(F.col("count") >= floor).select("key", level.alias("level"))
+def build_filter(counts: DataFrame, base: float, segment_entries: int, part_segments: int) -> Filter:
+    """The filter of all ``counts``, each segment made by one task.
+
+    A segment has about ``segment_entries`` entries at most; ``part_segments``, a power of two, are sent at once.
+    """
+    spark = counts.sparkSession
+    level = F.floor(F.log(base, F.col("count")) + 1e-9).cast("int") + 1
+    held = counts.select("key", level.alias("level"))
     entries = held.agg(F.sum("level")).first()[0] or 0
-    size = max(64, BITS_PER_ENTRY * entries // SEGMENTS // 8 * 8)
+    # Keys are unsigned 64-bit numbers held as signed ones; a power of two divides 2^64, so the remainder is the same.
+    segments = 1 << (entries // segment_entries).bit_length()
+    size = max(64, BITS_PER_ENTRY * entries // segments // 8 * 8)
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         bits, keys, levels = np.zeros(size, dtype=bool), rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy()
@@ -108,48 +122,39 @@ def build_filter(counts: DataFrame, floor: int, base: float) -> Filter:
                 bits[place] = True
         return pd.DataFrame({"segment": rows["segment"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    # Keys are unsigned 64-bit numbers held as signed ones; 64 divides 2^64, so the remainder is the same.
-    segment = F.pmod("key", F.lit(SEGMENTS)).cast("int")
-    rows = held.withColumn("segment", segment).groupBy("segment").applyInPandas(fill, "segment int, bits binary").collect()
-    bits = np.zeros((SEGMENTS, size // 8), dtype=np.uint8)
-    for row in rows:
-        bits[row["segment"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return Filter(bits, floor, base)
-
-
-class Totals(NamedTuple):
-    """Tokens and distinct tokens of the corpus, and those of them too rare for the filter."""
+    segment = F.pmod("key", F.lit(segments)).cast("int")
+    filled = held.withColumn("segment", segment).groupBy("segment").applyInPandas(fill, "segment int, bits binary")
+    filled, parts, each = saved(filled, "filter"), [], min(segments, part_segments)
+    for first in range(0, segments, each):
+        bits = np.zeros((each, size // 8), dtype=np.uint8)
+        for row in filled.where(F.col("segment").between(first, first + each - 1)).collect():
+            bits[row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
+        parts.append(spark.sparkContext.broadcast(bits))
+    return Filter(parts, segments, base)
 
-    tokens: int
-    types: int
-    rare_tokens: int
-    rare_types: int
 
-
-def log_probabilities(texts: list[np.ndarray], model: Filter, totals: Totals, prior: float) -> np.ndarray:
+def log_probabilities(texts: list[np.ndarray], model: Filter, mass: int, prior: float) -> np.ndarray:
     """The log10 probability of each text's tokens: pairs of words, smoothed by single words.
 
-    A word too rare for the filter has the mean probability of rare words.
+    ``mass`` is what the counts of single words, each with one added, come to.
     """
     tokens = np.concatenate(texts)
-    known = model.counts(tokens)
-    mass = totals.tokens + totals.types + 1
-    rare = (totals.rare_tokens + totals.rare_types + 1) / (totals.rare_types + 1)
-    single = np.where(known > 0, known + 1, rare) / mass
+    known, pairs = np.split(model.counts(np.concatenate([tokens, pairs_of(tokens)])), 2)
+    single = (known + 1) / mass
     # Every text ends with the end token, so the token before a first word is an end too.
     context = np.concatenate([known[-1:], known[:-1]])
-    both = np.minimum(model.counts(pairs_of(tokens)), context)
-    logs = np.log10((both + prior * single) / (context + prior))
+    logs = np.log10((np.minimum(pairs, context) + prior * single) / (context + prior))
     return np.add.reduceat(logs, np.cumsum([0, *map(len, texts[:-1])]))
 
 
 def score_texts(
     docs: DataFrame,
     learn_from: Column,
-    floor_share: float = 2.0**-23,
     frequent_share: float = 2.0**-18,
     base: float = 1.4,
     prior: float = 1000.0,
+    segment_entries: int = 1 << 20,
+    part_segments: int = 64,
 ) -> DataFrame:
     """``docs`` scored by a model of the rows for which ``learn_from`` is true.
 
@@ -157,10 +162,10 @@ def score_texts(
     rows hold), ``train_tokens``, ``base_score`` (add-one probability by exact counts of words,
     log10) and ``score`` (log10 probability by the filter's model).
 
-    All n-grams of the training rows are counted. The filter is broadcast and holds those that make up
-    ``floor_share`` of the tokens or more, and occur twice: at most ``1 / floor_share`` words and as many
-    pairs, at any size of the corpus. Exact counts of words with ``frequent_share`` or more are
-    broadcast too, by the same bound; those of all other words are joined.
+    The filter holds all words and pairs of words of the training rows. It grows with the corpus and is
+    broadcast in parts of ``part_segments`` segments of ``segment_entries`` bytes each; a task reads one part
+    after another for each slice of texts. Exact counts of words that make up ``frequent_share`` of the
+    tokens or more are broadcast too, ``1 / frequent_share`` at most; those of all other words are joined.
 
     Null and empty texts are one end token. Repeated rows are each scored, null ids too. Without training rows
     the model holds nothing and all tokens are equally likely. Other columns are ignored.
@@ -168,16 +173,11 @@ def score_texts(
     spark = docs.sparkSession
     held_out = ~F.coalesce(learn_from, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("binary"))
-    counts = ngram_counts(rows.where("not held_out"))
-    # Pairs seen once are never in the filter; single words are needed for the exact counts.
-    counts = saved(counts.where("words = 1 or count > 1"), "ngrams")
+    counts = saved(ngram_counts(rows.where("not held_out")), "ngrams")
     words = counts.where("words = 1")
-    tokens = words.agg(F.sum("count")).first()[0] or 0
-    floor = max(2, int(np.ceil(tokens * floor_share)))
-    rare = F.when(F.col("count") < floor, F.col("count"))
-    types, *rest = words.agg(F.count(F.lit(1)), F.coalesce(F.sum(rare), F.lit(0)), F.count(rare)).first()
-    totals = Totals(tokens, types, *rest)
-    model = spark.sparkContext.broadcast(build_filter(counts, floor, base))
+    types, tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    mass = tokens + types + 1
+    model = build_filter(counts, base, segment_entries, part_segments)
 
     frequent_from = max(1.0, tokens * frequent_share)
     frequent = words.where(F.col("count") >= frequent_from).select("key", "count").toPandas()
@@ -188,16 +188,16 @@ def score_texts(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 40
         keys, exact = table.value
-        for batch in slices(batches):
+        for batch in slices(batches, 4 << 20):
             found, texts = [], [tokens_of(text) for text in batch["text"]]
-            scores = log_probabilities(texts, model.value, totals, prior)
-            for doc_id, held_out, tokens, score in zip(batch["doc_id"], batch["held_out"], texts, scores, strict=True):
-                at = np.searchsorted(keys, tokens)
-                count = np.where(keys[at] == tokens, exact[at], 0)
-                rest = tokens[count == 0].view(np.int64)
+            scores = log_probabilities(texts, model, mass, prior)
+            for doc_id, held_out, text, score in zip(batch["doc_id"], batch["held_out"], texts, scores, strict=True):
+                at = np.searchsorted(keys, text)
+                count = np.where(keys[at] == text, exact[at], 0)
+                rest = text[count == 0].view(np.int64)
                 known = count[count > 0]
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
-                found.append((row, doc_id, held_out, len(tokens), len(known), np.log10(known + 1).sum(), score, rest))
+                found.append((row, doc_id, held_out, len(text), len(known), np.log10(known + 1).sum(), score, rest))
                 row += 1
             yield pd.DataFrame(found, columns=["row", "doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rest"], dtype=object)
 
@@ -205,13 +205,12 @@ def score_texts(
     scored = saved(rows.mapInPandas(run, schema), "scores")
     others = scored.select("row", F.explode("rest").alias("key")).join(words.where(F.col("count") < frequent_from), "key")
     others = others.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
-    mass = F.log10(F.lit(float(totals.tokens + totals.types + 1)))
     return scored.drop("rest").join(others, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * mass).alias("base_score"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(mass)))).alias("base_score"),
         "score",
     )

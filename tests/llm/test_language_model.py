@@ -23,6 +23,17 @@ def test_exact_counts_and_better_scores_than_single_words(make_docs, words, odd_
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_pairs_and_words_seen_once_count_in_a_filter_of_many_parts(make_docs, words):
+    texts = [" ".join(words[i : i + 30]) for i in range(0, 2400, 30)]
+    # The same words as in the first texts, in pairs that occur and in pairs that don't; then words that don't occur.
+    tried = [" ".join(words[5:25]), " ".join(words[5:25][::-1]), " ".join(words[2500:2520])]
+    for sizes in ({}, {"segment_entries": 256, "part_segments": 4}):
+        docs = make_docs([*texts, *tried])
+        rows = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < len(texts), **sizes).collect()}
+        seen, turned, unknown = (rows[len(texts) + i] for i in range(3))
+        assert seen > turned + 5 and turned > unknown + 5
+
+
 def test_nothing_to_learn_from(make_docs):
     rows = score_texts(make_docs(["a b", None]), F.lit(False)).collect()
     assert all(r["score"] == r["base_score"] == 0 and r["n_known"] == 0 for r in rows)
