@@ -1,4 +1,9 @@
-"""Passages that repeat across documents, found as equal runs of content-defined chunks."""
+"""Passages that repeat across documents, found by the least digest in each stretch of text.
+
+A passage of ``min_bytes`` or more is a row of stretches of ``min_bytes`` that another document holds too.
+Equal stretches have the same least digest of a short part, so texts are cut where that digest changes
+and only pieces that share it are compared: as a whole first, stretch by stretch where they differ.
+"""
 
 from __future__ import annotations
 
@@ -6,95 +11,133 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.llm.language_model import mixed
 from farelake.llm.tables import saved, slices
 
-WINDOW = 32
-GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
+BLOCK = 1 << 16
+BYTES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
+FACTOR = 0x9E3779B97F4A7C13
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The 32-bit gear hash after each byte: double the last value and add the byte's random number.
+class Digests:
+    """64-bit digests of any parts of a text of ``longest`` bytes or less, from sums over its beginnings."""
 
-    A byte is shifted out after 32 steps, so sums over 2, 4, ... 32 bytes give the same values.
-    """
-    hashes, width = GEAR[data], 1
-    while width < WINDOW:
-        longer = hashes.copy()
-        longer[width:] += hashes[:-width] << np.uint32(width)
-        hashes, width = longer, 2 * width
-    return hashes
+    def __init__(self, longest: int):
+        self.powers, self.inverse = (
+            np.multiply.accumulate(np.array([1, *[f] * longest], dtype=np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64))
+        )
+
+    def sums(self, text: bytes) -> np.ndarray:
+        """What ``of`` needs of a text."""
+        data = np.frombuffer(text, dtype=np.uint8)
+        return np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(BYTES[data] * self.powers[: len(data)])])
+
+    def of(self, sums: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The digests of the parts of ``size`` bytes from ``start`` on."""
+        return mixed((sums[start + size] - sums[start]) * self.inverse[start] + size.astype(np.uint64))
+
+    def each(self, sums: np.ndarray, size: int) -> np.ndarray:
+        """The digests of all parts of ``size`` bytes."""
+        return mixed((sums[size:] - sums[:-size]) * self.inverse[: len(sums) - size] + np.uint64(size))
 
 
-def chunk_ends(data: np.ndarray, mean: int, least: int) -> list[int]:
-    """Ends of chunks: where the gear hash is in the lowest ``1 / mean``, ``least`` bytes or more apart."""
-    ends, last = [], 0
-    for end in (np.flatnonzero(gear_hashes(data) < (1 << 32) // mean) + 1).tolist():
-        if end - last >= least:
-            ends.append(end)
-            last = end
-    return ends if last == len(data) else [*ends, len(data)]
+def least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` values in a row."""
+    span = 1
+    while 2 * span <= width:
+        values, span = np.minimum(values[:-span], values[span:]), 2 * span
+    rest = width - span
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def chunks(docs: DataFrame, mean: int, least: int) -> DataFrame:
-    """Digest, document and byte range of every chunk of every text."""
+def pieces(texts: DataFrame, min_bytes: int, part: int) -> DataFrame:
+    """Each text's stretches of ``min_bytes``, those in a row with the same least digest of ``part`` bytes as one piece.
+
+    A piece has that digest (``anchor``), the ``digest`` of all its bytes, and its stretches: the first begins
+    at ``start``, the last just before ``stop``.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        digests = Digests(BLOCK + min_bytes)
         for batch in slices(batches):
-            digests, starts, sizes, counts = [], [], [], []
-            for text in batch["text"]:
-                ends = chunk_ends(np.frombuffer(text, dtype=np.uint8), mean, least)
-                begins = [0, *ends[:-1]]
-                digests += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(begins, ends, strict=True)]
-                starts += begins
-                sizes += [b - a for a, b in zip(begins, ends, strict=True)]
-                counts.append(len(ends))
-            yield pd.DataFrame(
-                {
-                    "digest": np.array(digests, dtype=np.uint64).view(np.int64),
-                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
-                    "start": starts,
-                    "size": sizes,
-                }
-            )
+            found = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                for begin in range(0, len(text) - min_bytes + 1, BLOCK):
+                    sums = digests.sums(text[begin : begin + BLOCK + min_bytes - 1])
+                    anchors = least(digests.each(sums, part), min_bytes - part + 1)
+                    start = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1])
+                    stop = np.append(start[1:], len(anchors))
+                    digest = digests.of(sums, start, stop - start + min_bytes - 1)
+                    found.append((anchors[start], digest, np.full(len(start), doc_id), start + begin, stop + begin))
+            if found:
+                anchor, digest, doc_id, start, stop = map(np.concatenate, zip(*found, strict=True))
+                columns = {"anchor": anchor.view(np.int64), "digest": digest.view(np.int64), "doc_id": doc_id, "start": start, "stop": stop}
+                yield pd.DataFrame(columns)
+
+    return texts.mapInPandas(run, "anchor long, digest long, doc_id long, start long, stop long")
+
+
+def stretches(texts: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
+    """The digest of every stretch of the ``wanted`` pieces, with its place in the piece."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        digests = Digests(BLOCK + min_bytes)
+        for batch in slices(batches):
+            found = [np.empty((5, 0), dtype=np.int64)]
+            for text, spans in zip(batch["text"], batch["spans"], strict=True):
+                for span in spans:
+                    size = span["stop"] - span["start"] + min_bytes - 1
+                    sums = digests.sums(text[span["start"] : span["start"] + size])
+                    # Another text with the same id may have other bytes there.
+                    if len(sums) == size + 1 and digests.of(sums, np.array([0]), np.array([size])).view(np.int64)[0] == span["digest"]:
+                        each = digests.each(sums, min_bytes).view(np.int64)
+                        same = (np.full(len(each), span[c]) for c in ("digest", "low", "high"))
+                        found.append(np.array([each, np.arange(len(each)), *same]))
+            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["stretch", "start", "digest", "low", "high"])
+
+    spans = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "digest", "low", "high")).alias("spans"))
+    rows = texts.join(spans, "doc_id").select("text", "spans")
+    return rows.mapInPandas(run, "stretch long, start long, digest long, low long, high long")
 
-    texts = docs.where("doc_id is not null and text != ''").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInPandas(run, "digest long, doc_id long, start long, size int")
 
+def joined_runs(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` of a ``key`` that follow each other and have the same ``first_doc``, as one row."""
+    order = Window.partitionBy(key).orderBy("start", "stop", "first_doc")
+    follows = (F.lag("stop").over(order) >= F.col("start")) & (F.lag("first_doc").over(order) == F.col("first_doc"))
+    rows = rows.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("new").over(order))
+    return rows.groupBy(key, "run").agg(*(f(c).alias(c) for f, c in ((F.min, "start"), (F.max, "stop"), (F.min, "first_doc")))).drop("run")
 
-def repeated_passages(docs: DataFrame, mean: int = 24, least: int = 8, min_bytes: int = 180) -> DataFrame:
+
+def repeated_passages(docs: DataFrame, min_bytes: int = 180, part: int = 60) -> DataFrame:
     """Passages that other documents hold too: ``doc_id``, ``start``, ``bytes`` and ``first_doc``.
 
-    Texts are cut into chunks where a rolling hash of the last 32 bytes says so, so an insertion
-    moves no border but those next to it. Chunks whose digest occurs in several documents and that
-    follow each other are one passage; those of ``min_bytes`` or more count. ``first_doc`` is the
-    smallest id that holds one of its chunks: the document itself where the passage comes first.
+    Every passage of ``min_bytes`` or more is found, from its first to its last equal byte. ``first_doc`` is the
+    smallest id that holds all of it: the document itself where the passage comes first. Where that
+    changes, one passage ends and the next begins; the two overlap by less than ``min_bytes``.
+    ``part`` is the length of the digests that choose what is compared; it doesn't change the result.
 
     Null and empty texts and rows without an id have no passages; rows that repeat an id are
     one document. Other columns are ignored.
     """
-    placed = saved(chunks(docs, mean, least), "chunks")
-    shared = placed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    found = placed.join(shared.select("digest", "first"), "digest")
-    spans = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "size", "first"))).alias("spans"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, spans in zip(batch["doc_id"], batch["spans"], strict=True):
-                begin = end = first = -1
-                for span in [*spans, {"start": -1, "size": 0, "first": -1}]:
-                    if span["start"] != end:
-                        if end - begin >= min_bytes:
-                            rows.append((doc_id, begin, end - begin, first))
-                        begin, first = span["start"], span["first"]
-                    end, first = span["start"] + span["size"], min(first, span["first"])
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "bytes", "first_doc"])
-
-    return spans.mapInPandas(run, "doc_id long, start long, bytes long, first_doc long")
+    texts = docs.where("doc_id is not null and text != ''").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    placed = saved(pieces(texts, min_bytes, part), "pieces")
+    ends = F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+    shared = placed.groupBy("anchor").agg(*ends, (F.min("digest") == F.max("digest")).alias("equal")).where("low < high")
+    found = saved(placed.join(shared.drop("high"), "anchor").drop("anchor"), "shared-pieces")
+
+    # Pieces with equal bytes have equal stretches, so one document's are enough.
+    differ = found.where("not equal").drop("low")
+    one = differ.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "stop")).alias("at"), *ends).select("at.*", "digest", "low", "high")
+    parts = saved(stretches(texts, one, min_bytes), "stretches")
+    held = parts.groupBy("stretch").agg(F.min("low").alias("first_doc"), F.max("high").alias("last")).where("first_doc < last")
+    runs = joined_runs(parts.join(held, "stretch").select("digest", "start", (F.col("start") + 1).alias("stop"), "first_doc"), "digest")
+    runs = runs.select("digest", F.col("start").alias("from"), F.col("stop").alias("to"), "first_doc")
+    places = differ.join(runs, "digest").select("doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"), "first_doc")
+    passages = joined_runs(found.where("equal").select("doc_id", "start", "stop", F.col("low").alias("first_doc")).union(places), "doc_id")
+    return passages.select("doc_id", "start", (F.col("stop") - F.col("start") + min_bytes - 1).alias("bytes"), "first_doc")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
