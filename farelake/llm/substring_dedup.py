@@ -131,9 +131,11 @@ def repeated_passages(docs: DataFrame, min_bytes: int = 180, part: int = 60) ->
     # Pieces with equal bytes have equal stretches, so one document's are enough.
     differ = found.where("not equal").drop("low")
     one = differ.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "stop")).alias("at"), *ends).select("at.*", "digest", "low", "high")
-    parts = saved(stretches(texts, one, min_bytes), "stretches")
-    held = parts.groupBy("stretch").agg(F.min("low").alias("first_doc"), F.max("high").alias("last")).where("first_doc < last")
-    runs = joined_runs(parts.join(held, "stretch").select("digest", "start", (F.col("start") + 1).alias("stop"), "first_doc"), "digest")
+    same = Window.partitionBy("stretch")
+    held = stretches(texts, one, min_bytes).select(
+        "digest", "start", (F.col("start") + 1).alias("stop"), F.min("low").over(same).alias("first_doc"), F.max("high").over(same).alias("last")
+    )
+    runs = joined_runs(held.where("first_doc < last").drop("last"), "digest")
     runs = runs.select("digest", F.col("start").alias("from"), F.col("stop").alias("to"), "first_doc")
     places = differ.join(runs, "digest").select("doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"), "first_doc")
     passages = joined_runs(found.where("equal").select("doc_id", "start", "stop", F.col("low").alias("first_doc")).union(places), "doc_id")

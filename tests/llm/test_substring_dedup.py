@@ -12,7 +12,8 @@ def test_finds_planted_passages_and_leaves_other_texts_alone(make_docs, words, o
     passage = prose(80)
     texts = [prose(rng.randint(20, 200)) for _ in range(40)]
     planted, shared = {3, 9, 20, 31}, f" é {passage} "
-    texts = [f"{t} é {passage} {t[:7]}" if i in planted else t for i, t in enumerate(texts)]
+    # The number keeps the letters before the passage from being equal by chance.
+    texts = [f"{t} {i} é {passage} {t[:7]}" if i in planted else t for i, t in enumerate(texts)]
     docs = make_docs([*texts, *odd_texts[:9]])
     found = repeated_passages(docs)
     rows = found.collect()
