@@ -61,7 +61,7 @@ class ItemIndex:
     follows from ``recall``, the probability of finding a passage whose embedding differs in half of its places.
     """
 
-    def __init__(self, items: list[tuple[int, list[bytes]]], similarity: float, recall: float, places: int = 3, walks: int = 6):
+    def __init__(self, items: list[tuple[int | None, list[bytes]]], similarity: float, recall: float, places: int = 3, walks: int = 6):
         self.number: dict[bytes, int] = {}
         self.similarity, rng = similarity, np.random.default_rng(5)
         self.items = [(i, [self.number.setdefault(w, len(self.number) + 1) for w in words]) for i, words in items if words]
@@ -114,8 +114,8 @@ class ItemIndex:
         """Most edits of an item of ``length`` words."""
         return int((1 - self.similarity) * length + 1e-9)
 
-    def search(self, texts: list[bytes | None]) -> list[tuple[int, int, int, int]]:
-        """Passages in ``texts``: the text, the item, the first word near the passage, and its edits."""
+    def search(self, texts: list[bytes | None]) -> list[tuple[int, int | None, int, int, int]]:
+        """Passages in ``texts``: the text, the item, the first word near the passage, its edits and the item's words."""
         if not self.items:
             return []
         # All texts in one sequence, so far apart that no window reaches from one to the next.
@@ -140,7 +140,7 @@ class ItemIndex:
             at = every[np.flatnonzero(shared[every + length - 1] - shared[every] >= least)]
             if len(at):
                 starts[length] = at
-        found: dict[tuple[int, int], tuple[int, int]] = {}
+        found: dict[tuple, tuple[int, int, int]] = {}
         tried: set[tuple[int, int]] = set()
         every = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *starts.values()]))
         begins = np.array(begins)
@@ -157,23 +157,28 @@ class ItemIndex:
                             if (start, member) not in tried:
                                 tried.add((start, member))
                                 self.verify(ids, start, text, member, found)
-        return [(text, item_id, start - int(begins[text]), edits) for (text, item_id), (start, edits) in sorted(found.items())]
+        return [
+            (text, None if unnamed else item, start - int(begins[text]), edits, size)
+            for (text, unnamed, item), (start, edits, size) in sorted(found.items())
+        ]
 
-    def verify(self, ids: np.ndarray, start: int, text: int, member: int, found: dict[tuple[int, int], tuple[int, int]]) -> None:
+    def verify(self, ids: np.ndarray, start: int, text: int, member: int, found: dict[tuple, tuple[int, int, int]]) -> None:
         """Keep the candidate if a part of the text around it is close enough to the item."""
         item_id, item = self.items[member]
-        best = found.get((text, item_id))
+        # Items without an id are told apart by their words.
+        key = (text, True, tuple(item)) if item_id is None else (text, False, item_id)
+        best = found.get(key)
         if best and (best[1] == 0 or abs(best[0] - start) <= len(item)):
             return
         slack = self.allowed(len(item))
         edits = edits_within(self.places[member], len(item), ids[max(0, start - slack) : start + len(item) + slack].tolist())
         if edits <= slack and (best is None or edits < best[1]):
-            found[text, item_id] = start, edits
+            found[key] = start, edits, len(item)
 
 
-def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, list[bytes]]]]:
+def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, list[bytes]]]]:
     """The benchmark in blocks of about ``block_bytes`` of text, one at a time."""
-    rows = benchmark.where("item_id is not null").select("item_id", F.col("text").cast("binary").alias("text"))
+    rows = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
     block, size = [], 0
     for row in rows.toLocalIterator():
         text = bytes(row["text"] or b"")
@@ -197,7 +202,7 @@ def benchmark_passages(
     ``block_bytes`` of text, and each block is one pass over the documents.
 
     Null and empty texts and items without words match nothing. Repeated documents are each
-    reported; a repeated item once. Without documents or items there are no rows.
+    reported; a repeated item once. Items without an id are searched too and have a null ``item_id``. Without documents or items there are no rows.
     """
     spark, found = docs.sparkSession, None
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
@@ -205,11 +210,10 @@ def benchmark_passages(
         index = spark.sparkContext.broadcast(ItemIndex(items, similarity, recall))
 
         def run(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            sizes = {item_id: len(words) for item_id, words in index.value.items}
             for batch in slices(batches):
                 ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
                 found = index.value.search(batch["text"].tolist())
-                rows = [(ids.iloc[text], item_id, first, edits, sizes[item_id]) for text, item_id, first, edits in found]
+                rows = [(ids.iloc[text], *passage) for text, *passage in found]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "edits", "item_words"], dtype=object)
 
         block = texts.mapInPandas(run, MATCHES)

@@ -39,3 +39,13 @@ def test_finds_edited_passages_only(spark, make_docs, words, odd_texts):
     assert found <= {(i, i) for i in range(30)} and len(found) >= 29
     assert without_benchmark(docs, benchmark).count() == docs.count() - len(found)
     assert benchmark_passages(docs, benchmark.limit(0)).count() == benchmark_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_items_without_an_id_are_found_too(spark, make_docs, words):
+    items = [" ".join(words[i : i + 20]) for i in (0, 30, 60)]
+    benchmark = spark.createDataFrame([(None, items[0]), (None, items[1][:-1] + "x"), (None, items[0]), (4, items[2])], "item_id long, text string")
+    before = " ".join(words[200:225])
+    docs = make_docs([f"{before} {items[0]} and {items[1]}", f"{before} {items[2]}", " ".join(words[100:200])])
+    rows = benchmark_passages(docs, benchmark).select("doc_id", "item_id", "edits", "item_words").collect()
+    assert sorted(map(tuple, rows), key=str) == [(0, None, 0, 20), (0, None, 1, 20), (1, 4, 0, 20)]
+    assert [r["doc_id"] for r in without_benchmark(docs, benchmark).collect()] == [2]
