@@ -13,7 +13,9 @@ from farelake.llm.language_id import identify_languages
 from farelake.llm.language_model import score_texts
 from farelake.llm.line_dedup import drop_common_lines
 from farelake.llm.packing import pack
+from farelake.llm.periodic_runs import periodic_runs
 from farelake.llm.simhash import simhash_groups
+from farelake.llm.source_divergence import divergence
 from farelake.llm.substring_dedup import repeated_passages
 from farelake.llm.tables import read
 from farelake.llm.toxicity import score_toxicity
@@ -91,3 +93,25 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near duplicates."""
     return simhash_groups(read(spark, root, "documents"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: their number, the one with most repeats, and digests of all and of what stays."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    most = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("repeats"), r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence(read(spark, root, "documents"))
