@@ -14,6 +14,7 @@ from farelake.llm.language_model import score_texts
 from farelake.llm.line_dedup import drop_common_lines
 from farelake.llm.packing import pack
 from farelake.llm.periodic_runs import periodic_runs
+from farelake.llm.repeated_bytes import cut_repeats
 from farelake.llm.simhash import simhash_groups
 from farelake.llm.source_divergence import divergence
 from farelake.llm.substring_dedup import repeated_passages
@@ -115,3 +116,9 @@ def word_runs(docs: DataFrame) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language differ, and the words that set each apart."""
     return divergence(read(spark, root, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the bytes that 100-byte stretches found earlier cover, as a digest of what stays."""
+    docs = cut_repeats(read(spark, root, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
