@@ -202,7 +202,8 @@ def track_daily_snapshot(spark: SparkSession, root: str, history_lake: str, day:
     metros, rates = read_table(spark, root, "metros"), read_table(spark, root, "rates")
     searches = read_table(spark, root, "searches")
     parts = [finish(site_offers(site, day_payloads, metros, rates, searches), day_payloads, searches) for site in SITES]
-    rows = reduce(DataFrame.unionByName, parts)
+    # A search may have run twice that day: the later run counts.
+    rows = history.latest_run(reduce(DataFrame.unionByName, parts).select(*FARE_COLUMNS))
     staging = scratch_dir(spark, "track-staging")
     rows.write.mode("overwrite").parquet(f"{staging}/incoming")
     incoming = spark.read.parquet(f"{staging}/incoming").select(*FARE_COLUMNS)

@@ -113,6 +113,15 @@ def run_records_vs_history(spark: SparkSession, root: str) -> DataFrame:
     return audit.records_vs_history(read_table(spark, root, "fares"), read_table(spark, root, "search_records"))
 
 
+def run_derive_search_records(spark: SparkSession, root: str) -> DataFrame:
+    """Search records from what collectors reported and the statistics of their passes."""
+    return telemetry.search_records(read_table(spark, root, "search_reports"), read_table(spark, root, "pass_stats"))
+
+
+def run_source_block_spells(spark: SparkSession, root: str) -> DataFrame:
+    return telemetry.block_spells(read_table(spark, root, "search_records"))
+
+
 def run_failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.failure_breakdown(read_table(spark, root, "search_records"))
 

@@ -246,12 +246,38 @@ RATES_SCHEMA = T.StructType(
     ]
 )
 
+
+def _columns(**types: str) -> T.StructType:
+    """A schema from lists of column names by type."""
+    kinds = {"long": T.LongType(), "text": T.StringType(), "date": T.DateType(), "flag": T.BooleanType(), "number": T.DoubleType(), "count": T.IntegerType()}
+    return T.StructType([T.StructField(name, kinds[kind]) for kind, names in types.items() for name in names.split()])
+
+
+# What a collector reports when a search ends, and the statistics of each of its passes.
+SEARCH_REPORTS_SCHEMA = _columns(
+    long="report_id",
+    date="snapshot_date depart_date return_date",
+    text="run_id shard site origin destination error_type error_message",
+    flag="nonstop_only attempted",
+    number="seconds",
+    count="attempts rows_kept rows_dropped_by_filters in_page_clicks",
+)
+PASS_STATS_SCHEMA = _columns(
+    long="report_id",
+    text="pass_name",
+    number="first_page_seconds",
+    count="page_size results_reported pages_fetched ignored_polls unreadable_polls",
+    flag="truncated",
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "fares": FARES_SCHEMA,
     "payloads": PAYLOADS_SCHEMA,
     "searches": SEARCHES_SCHEMA,
     "search_lines": SEARCH_LINES_SCHEMA,
     "search_records": SEARCH_RECORDS_SCHEMA,
+    "search_reports": SEARCH_REPORTS_SCHEMA,
+    "pass_stats": PASS_STATS_SCHEMA,
     "run_log": RUN_LOG_SCHEMA,
     "publish_queue": PUBLISH_QUEUE_SCHEMA,
     "routes": ROUTES_SCHEMA,

@@ -15,6 +15,8 @@ TABLES = [
     "searches",
     "search_lines",
     "search_records",
+    "search_reports",
+    "pass_stats",
     "run_log",
     "publish_queue",
     "routes",

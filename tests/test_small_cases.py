@@ -44,7 +44,7 @@ def test_logged_rows_without_error_types_are_real_reports(spark):
     assert run_summaries(records, log).first()["seconds"] == 9
     summary = _rows(spark, RUN_LOG_SCHEMA, {"run_date": DAY, "run_id": "r-shard0", "shard": "0/2", "searches": 5, "error_types": ""})
     merged = {r["shard"]: (r["searches"], r["not_run"]) for r in merge_run_log(log, summary).collect()}
-    assert merged == {"0/2": (3, False), "1/2": (0, True)}
+    assert merged == {"0/2": (3, False), "1/2": (None, True)}
 
 
 def _flight(start, end, count=1):
