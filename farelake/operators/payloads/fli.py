@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.operators.payloads.common import site_payloads, wall_clock, without_copies
-from farelake.operators.payloads.legs import leg, leg_columns, leg_summary, segment, total_minutes
+from farelake.operators.payloads.legs import hop, journey, leg_columns, point, summary, total
 
 _FLIGHT = T.StructType(
     [
@@ -51,27 +51,23 @@ def _leg(result: Column) -> Column:
     """A one-way result as a leg summary."""
 
     def flown(f: Column) -> Column:
-        return segment(
+        return hop(
+            point(f["departure_airport"], wall_clock(f["departure_datetime"])),
+            point(f["arrival_airport"], wall_clock(f["arrival_datetime"])),
+            minutes=f["duration"],
             airline=f["airline"],
-            operated_by=F.when(f["operating_airline"] != f["airline"], f["operating_airline"]),
-            flight_number=f["flight_number"],
-            from_airport=f["departure_airport"],
-            to_airport=f["arrival_airport"],
-            depart=wall_clock(f["departure_datetime"]),
-            arrive=wall_clock(f["arrival_datetime"]),
-            duration_min=f["duration"],
+            operator=F.when(f["operating_airline"] != f["airline"], f["operating_airline"]),
             aircraft=f["aircraft"],
         )
 
     layovers = result["layovers"]
-    stated = leg(
-        segments=F.transform(result["legs"], flown),
-        stops=result["stops"],
-        duration_min=result["duration"],
-        layover_airports=F.when(F.size(layovers) > 0, F.transform(layovers, lambda x: x["airport"])),
-        layover_min=total_minutes(F.transform(layovers, lambda x: x["duration"])),
-    )
-    return leg_summary(stated)
+    stated = {
+        "stops": result["stops"],
+        "duration_min": result["duration"],
+        "layover_airports": F.nullif(F.array_join(F.transform(layovers, lambda x: x["airport"]), ","), F.lit("")),
+        "layover_min": total(F.transform(layovers, lambda x: x["duration"])),
+    }
+    return summary(journey(F.transform(result["legs"], flown), **stated))
 
 
 def pair_fli_legs(payloads: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""The form in which all sources with single flights give their legs, and its summary in offer columns.
+"""Journeys: one leg of a trip as a chain of hops, and its summary in the columns of an offer.
 
-A leg has an ordered list of flights (segments) and what the source itself states about the
-whole leg. :func:`leg_summary` makes the flat fields of an offer of it.
+A source hands over its flights as hops, in order, and whatever it states about the whole leg, under the names of
+the offer's columns. One walk along the chain gathers what the hops tell; a statement of the source wins over it.
 """
 
 from __future__ import annotations
@@ -10,168 +10,125 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SEGMENT_TYPE = T.StructType(
-    [
-        T.StructField("airline", T.StringType()),
-        T.StructField("flight_number", T.StringType()),
-        T.StructField("from_airport", T.StringType()),
-        T.StructField("to_airport", T.StringType()),
-        T.StructField("aircraft", T.StringType()),
-        T.StructField("cabin", T.StringType()),
-        T.StructField("operated_by", T.StringType()),
-        T.StructField("depart", T.TimestampNTZType()),
-        T.StructField("arrive", T.TimestampNTZType()),
-        T.StructField("duration_min", T.IntegerType()),
-    ]
-)
-LEG_TYPE = T.StructType(
-    [
-        T.StructField("segments", T.ArrayType(SEGMENT_TYPE)),
-        T.StructField("airline", T.StringType()),
-        T.StructField("from_airport", T.StringType()),
-        T.StructField("to_airport", T.StringType()),
-        T.StructField("depart", T.TimestampNTZType()),
-        T.StructField("arrive", T.TimestampNTZType()),
-        T.StructField("duration_min", T.IntegerType()),
-        T.StructField("stops", T.IntegerType()),
-        T.StructField("layover_min", T.IntegerType()),
-        T.StructField("layover_airports", T.ArrayType(T.StringType())),
-    ]
-)
-# What an offer tells of each of its legs, in the order of its columns.
-LEG_COLUMNS = (
-    "airline", "operated_by", "depart", "arrive", "from", "to", "stops", "duration_min",
-    "layover_airports", "layover_min", "airport_change", "equipment",
-)
-
-
-def segment(**fields: Column) -> Column:
-    """A segment struct; missing fields are NULL."""
-    return F.struct(
-        *[fields.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SEGMENT_TYPE.fields]
-    )
+from farelake.schemas import LEG_FIELDS, OFFER_FIELDS
 
+POINT = "struct<airport: string, at: timestamp_ntz>"
+HOP = f"struct<start: {POINT}, end: {POINT}, minutes: int, airline: string, operator: string, aircraft: string, cabin: string>"
+STATED = f"struct<{', '.join(f'`{name}`: {dtype.simpleString()}' for name, dtype in LEG_FIELDS)}>"
+JOURNEY = f"struct<hops: array<{HOP}>, stated: {STATED}>"
+# What is known after some hops: the first and the last, minutes in the air and on the ground, and where one changed flights.
+WALK = f"struct<first: {HOP}, last: {HOP}, flown: int, waited: int, stays: array<string>, moved: boolean>"
 
-def leg(**fields: Column) -> Column:
-    """A leg struct; missing fields are NULL."""
-    return F.struct(*[fields.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LEG_TYPE.fields])
 
+def point(airport: Column | None = None, at: Column | None = None) -> Column:
+    """An end of a hop: an airport and the local time there."""
+    return _struct({"airport": airport, "at": at}, {"airport": "string", "at": "timestamp_ntz"})
 
-def total_minutes(minutes: Column) -> Column:
-    """The sum of an array of minutes, NULL if it is empty or one of them is unknown."""
-    return F.when(F.size(minutes) > 0, F.aggregate(minutes, F.lit(0).cast("long"), lambda sum_, m: sum_ + m)).cast("int")
 
+def _struct(values: dict, types: dict) -> Column:
+    """A struct of given types, NULL where there is no value."""
+    return F.struct(*((F.lit(None) if values.get(n) is None else values[n]).cast(t).alias(n) for n, t in types.items()))
 
-def connections(segments: Column) -> Column:
-    """The stay between each flight and the next: its airport, its minutes, and whether the next flight leaves elsewhere."""
 
-    def stay(following: Column, i: Column) -> Column:
-        landed = F.get(segments, i)
-        return F.struct(
-            landed["to_airport"].alias("airport"),
-            F.timestamp_diff("MINUTE", landed["arrive"], following["depart"]).alias("minutes"),
-            (~landed["to_airport"].eqNullSafe(following["from_airport"])).alias("elsewhere"),
-        )
+def hop(start: Column, end: Column, **about: Column) -> Column:
+    """A flight from one :func:`point` to another, with any of ``minutes``, ``airline``, ``operator``, ``aircraft`` and ``cabin``."""
+    texts = dict.fromkeys(("airline", "operator", "aircraft", "cabin"), "string")
+    return _struct({"start": start, "end": end, **about}, {"start": POINT, "end": POINT, "minutes": "int", **texts})
 
-    return F.transform(F.slice(segments, 2, F.greatest(F.size(segments) - 1, F.lit(0))), stay)
 
+def journey(hops: Column, **stated: Column) -> Column:
+    """A leg's hops, and what its source states about it by the names of :data:`~farelake.schemas.LEG_FIELDS`."""
+    return F.struct(hops.alias("hops"), _struct(stated, dict(LEG_FIELDS)).alias("stated"))
 
-def _summary(value: Column) -> Column:
-    """A leg as one flat struct with the fields ``LEG_COLUMNS``; what the source states wins over what its flights tell.
 
-    Layovers and airport changes are NULL on nonstop legs. The duration is derived, from flights and
-    layovers, only if every flight has one.
-    """
-    segments = F.coalesce(value["segments"], F.array().cast(T.ArrayType(SEGMENT_TYPE)))
-    first, last = F.get(segments, F.lit(0)), F.try_element_at(segments, F.lit(-1))
-    stays = connections(segments)
-    stops = F.coalesce(value["stops"], F.when(F.size(segments) > 0, F.size(segments) - 1))
-    seen_at = F.filter(F.transform(stays, lambda c: c["airport"]), lambda a: a.isNotNull())
-    layover_airports = F.coalesce(value["layover_airports"], seen_at)
-    layover = F.coalesce(value["layover_min"], total_minutes(F.transform(stays, lambda c: c["minutes"])))
-    flown = total_minutes(F.transform(segments, lambda s: F.nullif(s["duration_min"], F.lit(0))))
-    fields = {
-        "airline": F.coalesce(value["airline"], first["airline"]),
-        "operated_by": first["operated_by"],
-        "depart": F.coalesce(value["depart"], first["depart"]),
-        "arrive": F.coalesce(value["arrive"], last["arrive"]),
-        "from": F.coalesce(value["from_airport"], first["from_airport"]),
-        "to": F.coalesce(value["to_airport"], last["to_airport"]),
-        "stops": stops,
-        "duration_min": F.coalesce(value["duration_min"], flown + F.coalesce(layover, F.lit(0))),
-        "layover_airports": F.when((stops != 0) & (F.size(layover_airports) > 0), F.array_join(layover_airports, ",")),
-        "layover_min": F.when(stops != 0, layover),
-        "airport_change": F.when((stops != 0) & (F.size(stays) > 0), F.exists(stays, lambda c: c["elsewhere"])),
-        "equipment": first["aircraft"],
-    }
-    return F.struct(*[fields[name].alias(name) for name in LEG_COLUMNS])
-
-
-def leg_summary(value: Column) -> Column:
-    """A leg's fields ``LEG_COLUMNS`` as one struct, see :func:`_summary`.
-
-    The leg goes through an array of one element, so that it is worked out once and not once for each use.
-    """
-    return F.get(F.transform(F.array(value), _summary), F.lit(0))
+def total(minutes: Column) -> Column:
+    """The sum of some minutes; NULL if there are none, or one of them is unknown."""
+    return F.when(F.size(minutes) > 0, F.aggregate(minutes, F.lit(0), lambda a, b: a + b.cast("int")))
 
 
-def leg_columns(prefix: str, summary: Column) -> list[Column]:
-    """The fields of a :func:`leg_summary` as offer columns, such as ``outbound_airline``."""
-    return [summary[name].alias(f"{prefix}_{name}") for name in LEG_COLUMNS]
+def _step(walk: Column, hop_: Column, unknown_differs: bool) -> Column:
+    """The walk with one more hop; between hops lies a stay."""
+    before, here = walk["last"]["end"], hop_["start"]
+    begins = walk["last"].isNull()
+    same = before["airport"].eqNullSafe(here["airport"]) if unknown_differs else F.coalesce(before["airport"] == here["airport"], F.lit(True))
+    stay = F.timestamp_diff("MINUTE", before["at"], here["at"]).cast("int")
+    return F.struct(
+        F.coalesce(walk["first"], hop_).alias("first"),
+        hop_.alias("last"),
+        (walk["flown"] + F.nullif(hop_["minutes"], F.lit(0))).alias("flown"),
+        F.when(begins, 0).otherwise(walk["waited"] + stay).alias("waited"),
+        F.when(begins, walk["stays"]).otherwise(F.array_append(walk["stays"], before["airport"])).alias("stays"),
+        (walk["moved"] | (~begins & ~same)).alias("moved"),
+    )
 
 
-def _cabins(outbound: Column, inbound: Column) -> Column:
-    """Distinct cabins of both legs in first-seen order, comma-joined."""
-    names = F.filter(
-        F.concat(
-            F.transform(F.coalesce(outbound["segments"], F.array().cast(T.ArrayType(SEGMENT_TYPE))), lambda s: s["cabin"]),
-            F.transform(F.coalesce(inbound["segments"], F.array().cast(T.ArrayType(SEGMENT_TYPE))), lambda s: s["cabin"]),
-        ),
-        lambda c: c.isNotNull() & (c != ""),
-    )
-    distinct = F.array_distinct(names)
-    return F.when(F.size(distinct) > 0, F.array_join(distinct, ","))
+def summary(value: Column, unknown_differs: bool = True) -> Column:
+    """A :func:`journey` as one struct with the leg columns of an offer, NULL where nothing tells.
+
+    A leg without a stop has no layover and no airport change. An unstated duration is that of all flights and stays.
+    With ``unknown_differs``, leaving a known airport after landing at an unknown one, or the other way round, is a change.
+    """
+    nowhere = F.struct(F.lit(None), F.lit(None), F.lit(0), F.lit(0), F.array().cast("array<string>"), F.lit(False)).cast(WALK)
+
+    def told(walk: Column, stated: Column) -> Column:
+        first, last, stays = walk["first"], walk["last"], walk["stays"]
+        changes = F.size(stays)
+        waited = F.coalesce(stated["layover_min"], F.when(changes > 0, walk["waited"]))
+        stops = F.coalesce(stated["stops"], F.when(last.isNotNull(), changes))
+        found = {
+            "airline": first["airline"],
+            "operated_by": first["operator"],
+            "equipment": first["aircraft"],
+            "from": first["start"]["airport"],
+            "depart": first["start"]["at"],
+            "to": last["end"]["airport"],
+            "arrive": last["end"]["at"],
+            "stops": stops,
+            "duration_min": F.when(last.isNotNull(), walk["flown"]) + F.coalesce(waited, F.lit(0)),
+            "layover_min": waited,
+            "layover_airports": F.nullif(F.array_join(stays, ","), F.lit("")),
+            "airport_change": F.when(changes > 0, walk["moved"]),
+        }
+        with_stops = ("layover_min", "layover_airports", "airport_change")
+        merged = {name: F.coalesce(stated[name], found[name]) for name, _ in LEG_FIELDS}
+        return F.struct(*(F.when(stops != 0, c).alias(n) if n in with_stops else c.alias(n) for n, c in merged.items()))
+
+    def walked(known: Column) -> Column:
+        hops = F.coalesce(known["hops"], F.array().cast(f"array<{HOP}>"))
+        return F.aggregate(hops, nowhere, lambda walk, h: _step(walk, h, unknown_differs), lambda walk: told(walk, known["stated"]))
+
+    # As an element of an array, the journey is put together once and not again for each of its fields.
+    return F.get(F.transform(F.array(value), walked), F.lit(0))
+
+
+def leg_columns(prefix: str, leg: Column) -> list[Column]:
+    """The fields of a :func:`summary` as offer columns, such as ``outbound_airline``."""
+    return [leg[name].alias(f"{prefix}_{name}") for name, _ in LEG_FIELDS]
 
 
 def summarize_legs(itineraries: DataFrame) -> DataFrame:
-    """Flat offer columns from ``outbound`` and ``inbound`` leg structs.
+    """Offers from itineraries with two journeys, ``outbound`` and ``inbound``.
 
-    Expects ``site, origin, destination, depart_date, return_date, price,
-    currency`` and optionally ``price_level``, ``booking_provider``,
-    ``carry_on_status``/``carry_on_fee`` beside the two legs; other columns are kept.
+    Offer columns that the itineraries have are taken over, ``price_level`` as the price prediction; others are NULL,
+    but for a price in dollars and an unnamed seller. Further columns stay, in front.
     """
-    columns = set(itineraries.columns)
+    cabins = F.flatten(F.array(*(F.transform(F.coalesce(f"{leg}.hops", F.array().cast(f"array<{HOP}>")), lambda h: h["cabin"]) for leg in ("outbound", "inbound"))))
+    named = F.array_distinct(F.filter(cabins, lambda c: c != ""))
+    flat = itineraries.select(
+        *(c for c in itineraries.columns if c not in ("outbound", "inbound", "price_level")),
+        summary(F.col("outbound")).alias("__outbound"),
+        summary(F.col("inbound")).alias("__return"),
+        F.nullif(F.array_join(named, ","), F.lit("")).alias("cabin_class"),
+        *([F.col("price_level").alias("price_prediction")] if "price_level" in itineraries.columns else []),
+    )
+    flat = flat.select("*", *leg_columns("outbound", F.col("__outbound")), *leg_columns("return", F.col("__return"))).drop("__outbound", "__return")
+    defaults = {"currency": F.lit("USD"), "booking_provider": F.lit("")}
 
-    def optional(name: str, default: Column) -> Column:
-        return F.col(name) if name in columns else default
+    def value(field: T.StructField) -> Column:
+        known = F.col(field.name) if field.name in flat.columns else F.lit(None)
+        if field.name == "currency" or field.name not in flat.columns:
+            known = F.coalesce(known, defaults.get(field.name, F.lit(None)))
+        return known.cast(field.dataType).alias(field.name)
 
-    outbound, inbound = F.col("outbound"), F.col("inbound")
-    summed = itineraries.withColumns(
-        {"outbound": leg_summary(outbound), "inbound": leg_summary(inbound), "cabin_class": _cabins(outbound, inbound)}
-    )
-    offer = [
-        F.col("site"), F.col("origin"), F.col("destination"), F.col("depart_date"), F.col("return_date"),
-        F.col("price").cast("double").alias("price"),
-        F.coalesce(F.col("currency"), F.lit("USD")).alias("currency"),
-        optional("booking_provider", F.lit("")).alias("booking_provider"),
-        *leg_columns("outbound", outbound),
-        *leg_columns("return", inbound),
-        F.col("cabin_class"),
-        optional("carry_on_status", F.lit(None).cast("string")).alias("carry_on_status"),
-        optional("carry_on_fee", F.lit(None).cast("double")).alias("carry_on_fee"),
-        F.lit(None).cast("string").alias("checked_bag_status"),
-        F.lit(None).cast("double").alias("checked_bag_fee"),
-        F.lit(None).cast("double").alias("second_checked_bag_fee"),
-        F.lit(None).cast("boolean").alias("free_cancellation"),
-        F.lit(None).cast("boolean").alias("virtual_interline"),
-        F.lit(None).cast("boolean").alias("self_transfer_protection"),
-        optional("price_level", F.lit(None).cast("string")).alias("price_prediction"),
-        F.lit(None).cast("double").alias("price_prediction_change"),
-        F.lit(None).cast("int").alias("price_prediction_days"),
-    ]
-    names = {
-        "site", "origin", "destination", "depart_date", "return_date", "price", "currency", "booking_provider",
-        "outbound", "inbound", "carry_on_status", "carry_on_fee", "price_level",
-    }
-    kept = [F.col(c) for c in itineraries.columns if c not in names]
-    return summed.select(*kept, *offer)
+    names = {f.name for f in OFFER_FIELDS}
+    return flat.select(*(c for c in flat.columns if c not in names), *map(value, OFFER_FIELDS))

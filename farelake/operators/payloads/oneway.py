@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelake.functions.time import within_window
 from farelake.operators.offers import metro_airports
 from farelake.operators.payloads.common import site_payloads, wall_clock
-from farelake.operators.payloads.legs import leg, leg_columns, leg_summary, segment
+from farelake.operators.payloads.legs import hop, journey, leg_columns, point, summary
 
 _POINT = T.StructType([T.StructField("time", T.StringType()), T.StructField("airport", T.StringType())])
 _SEGMENT = T.StructType(
@@ -184,18 +185,11 @@ def drop_hidden_city(payloads: DataFrame, metros: DataFrame) -> DataFrame:
 def _leg(flight: Column, airlines: Column) -> Column:
     """A flight of an answer as a leg summary, its airlines by name where the answer has one."""
 
-    def ridden(s: Column) -> Column:
-        return segment(
-            airline=F.coalesce(F.try_element_at(airlines, s["airline"])["name"], s["airline"]),
-            flight_number=s["flight_number"],
-            from_airport=s["departure"]["airport"],
-            to_airport=s["arrival"]["airport"],
-            depart=wall_clock(s["departure"]["time"]),
-            arrive=wall_clock(s["arrival"]["time"]),
-            duration_min=s["duration"] / 60,
-        )
+    def flown(s: Column) -> Column:
+        ends = (point(s[end]["airport"], wall_clock(s[end]["time"])) for end in ("departure", "arrival"))
+        return hop(*ends, minutes=s["duration"] / 60, airline=F.coalesce(F.try_element_at(airlines, s["airline"])["name"], s["airline"]))
 
-    return leg_summary(leg(segments=F.transform(flight["segments"], ridden)))
+    return summary(journey(F.transform(flight["segments"], flown)))
 
 
 def one_way_options(payloads: DataFrame, metros: DataFrame) -> DataFrame:
@@ -238,55 +232,109 @@ def one_way_options(payloads: DataFrame, metros: DataFrame) -> DataFrame:
     ).select("search_id", "direction", "flight_id", "one_way_price", "round_trip_price", "info.*", "first_seen", "option_data", "flight_data")
 
 
+def wanted_flights(flights: DataFrame, searches: DataFrame) -> DataFrame:
+    """Flights of one direction each that meet, on their own, the limits of a search of their route and dates.
+
+    Limits are a nonstop flag and the direction's windows for takeoff and landing, see
+    :func:`~farelake.functions.time.within_window`. Flights have ``direction``, ``stops``, ``depart`` and ``arrive``.
+    """
+    route = ["origin", "destination", "depart_date", "return_date"]
+    sides = F.array(
+        *(
+            F.struct(F.lit(direction).alias("direction"), F.col(f"{leg}_takeoff").alias("takeoff"), F.col(f"{leg}_landing").alias("landing"))
+            for direction, leg in (("outbound", "outbound"), ("inbound", "return"))
+        )
+    )
+    limits = searches.where("site = 'skiplagged'").select(F.struct(*route, "nonstop_only").alias("search"), F.explode(sides).alias("side"))
+    day = F.when(F.col("direction") == "outbound", F.col("depart_date")).otherwise(F.col("return_date"))
+    meets = F.col("direction") == F.col("side.direction")
+    for c in route:
+        meets &= F.col(c) == F.col(f"search.{c}")
+    meets &= ~F.coalesce("search.nonstop_only", F.lit(False)) | F.coalesce(F.col("stops") == 0, F.lit(True))
+    meets &= within_window(F.col("side.takeoff"), day, F.col("depart")) & within_window(F.col("side.landing"), day, F.col("arrive"))
+    return flights.join(limits, meets, "left_semi")
+
+
+def paired(outbound: Column, inbound: Column) -> Column:
+    """Each outbound with the first inbound, and each other inbound with the first outbound, of two lists by price.
+
+    Pairs have the fields ``o`` and ``i``; there are none if a list is empty.
+    """
+
+    def pair(o: Column, i: Column) -> Column:
+        return F.struct(o.alias("o"), i.alias("i"))
+
+    first_out, first_in = F.get(outbound, F.lit(0)), F.get(inbound, F.lit(0))
+    others = F.slice(inbound, F.lit(2), F.greatest(F.size(inbound) - 1, F.lit(0)))
+    pairs = F.concat(F.transform(outbound, lambda o: pair(o, first_in)), F.transform(others, lambda i: pair(first_out, i)))
+    return F.when((F.size(outbound) > 0) & (F.size(inbound) > 0), pairs)
+
+
+def by_direction(flights: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """The flights of each key in two sorted lists, ``outbound`` and ``inbound``, of structs with ``fields``."""
+    flight = F.struct(*fields)
+    sides = (F.array_sort(F.collect_list(F.when(F.col("direction") == d, flight))).alias(d) for d in ("outbound", "inbound"))
+    return flights.groupBy(*keys).agg(*sides)
+
+
 def pair_one_ways(options: DataFrame) -> DataFrame:
     """Round trips from one-way options: every outbound with the cheapest return, and every
     other return with the cheapest outbound, priced as the sum.
 
-    Gives n + m - 1 pairs, none when either side is empty.  The cheapest option per
-    search and direction is an aggregate (one row per search), so each side is
-    joined to one row and nothing is multiplied.
+    Gives n + m - 1 pairs, none when either side is empty. A search's options, some hundreds, are
+    gathered in one row and paired there, so the responses are read and parsed once.
     """
-    fields = [
-        "flight_id", "one_way_price", "origin", "destination", "depart_date", "return_date",
-        "nonstop_only", "fetched_at", "leg", "first_seen",
-    ]
-    priced = options.where(F.col("one_way_price").isNotNull())
-    order = F.struct("one_way_price", "first_seen", "flight_id")
-
-    def side(direction: str, name: str) -> DataFrame:
-        return priced.where(F.col("direction") == direction).select("search_id", F.struct(*fields).alias(name), order.alias("order"))
-
-    outs, ins = side("outbound", "o"), side("inbound", "i")
-    best_out = outs.groupBy("search_id").agg(F.min_by("o", "order").alias("o"))
-    best_in = ins.groupBy("search_id").agg(F.min_by("i", "order").alias("i"))
-    every_outbound = outs.drop("order").join(best_in, "search_id")
-    best_return_id = best_in.select("search_id", F.col("i.flight_id").alias("__best_return"))
-    other_returns = (
-        ins.drop("order")
-        .join(best_return_id, "search_id")
-        .where(F.col("i.flight_id") != F.col("__best_return"))
-        .drop("__best_return")
-        .join(best_out, "search_id")
+    shared = ["origin", "destination", "depart_date", "return_date", "nonstop_only"]
+    fields = ["one_way_price", "first_seen", "flight_id", *shared, "fetched_at", "leg"]
+    sides = by_direction(options.where("one_way_price is not null"), ["search_id"], fields)
+    pairs = sides.select("search_id", F.explode(paired(F.col("outbound"), F.col("inbound"))).alias("pair")).select("search_id", "pair.*")
+    return pairs.select(
+        "search_id",
+        F.col("o.flight_id").alias("outbound_flight"),
+        F.col("i.flight_id").alias("return_flight"),
+        F.round(F.col("o.one_way_price") + F.col("i.one_way_price"), 2).alias("price"),
+        *(f"o.{c}" for c in shared),
+        F.greatest("o.fetched_at", "i.fetched_at").alias("fetched_at"),
+        F.col("o.leg").alias("outbound_leg"),
+        F.col("i.leg").alias("return_leg"),
+        source_rank(0, 0, 0, 0).alias("source_rank"),
     )
 
-    def pair(df: DataFrame) -> DataFrame:
-        return df.select(
-            "search_id",
-            F.col("o.flight_id").alias("outbound_flight"),
-            F.col("i.flight_id").alias("return_flight"),
-            F.round(F.col("o.one_way_price") + F.col("i.one_way_price"), 2).alias("price"),
-            F.col("o.origin").alias("origin"),
-            F.col("o.destination").alias("destination"),
-            F.col("o.depart_date").alias("depart_date"),
-            F.col("o.return_date").alias("return_date"),
-            F.col("o.nonstop_only").alias("nonstop_only"),
-            F.greatest(F.col("o.fetched_at"), F.col("i.fetched_at")).alias("fetched_at"),
-            F.col("o.leg").alias("outbound_leg"),
-            F.col("i.leg").alias("return_leg"),
-            source_rank(0, 0, 0, 0).alias("source_rank"),
-        )
 
-    return pair(every_outbound).unionByName(pair(other_returns))
+def one_way_trips(payloads: DataFrame, searches: DataFrame, metros: DataFrame) -> DataFrame:
+    """Round trips from the one-way fares of each response, of flights that can be used and that a search asks for.
+
+    Flights are dropped first, so each is paired with the cheapest one that is left; of equal fares the flight
+    listed first is the cheapest. ``lookup`` is what the source wants back to price the outbound as a round trip.
+    """
+    response = ["search_id", "arrival_no"]
+    route = ["origin", "destination", "depart_date", "return_date"]
+    flight, option = F.col("flight"), F.col("option")
+    options = one_way_flights(payloads, metros).select(
+        *response, *route, "direction", "flight_id", "usable", "option_pos", "one_way_cents",
+        option["min_round_trip_price"].alias("ticket"), option["data"].alias("data"), _leg(flight, F.create_map().cast("map<string, struct<name: string>>")).alias("leg"),
+    )
+    ticket = F.when(F.col("ticket").isNotNull(), F.struct("ticket", "option_pos"))
+    # An archived copy of a response repeats its flights; each counts once here.
+    flights = options.groupBy(*response, *route, "direction", "flight_id").agg(
+        F.bool_and("usable").alias("usable"),
+        F.min("one_way_cents").alias("cents"),
+        F.min(F.when(F.col("one_way_cents").isNotNull(), F.col("option_pos"))).alias("listed"),
+        F.min_by("data", ticket).alias("lookup"),
+        F.first("leg").alias("leg"),
+    )
+    usable = flights.where("usable and cents is not null").select("*", "leg.stops", "leg.depart", "leg.arrive", "leg.airport_change")
+    sides = by_direction(wanted_flights(usable, searches), response, ["cents", "listed", "flight_id", "airport_change", "lookup"])
+    pairs = sides.select(*response, F.explode(paired(F.col("outbound"), F.col("inbound"))).alias("pair")).select(*response, "pair.*")
+    return pairs.select(
+        *response,
+        F.col("o.flight_id").alias("outbound_flight"),
+        F.col("i.flight_id").alias("return_flight"),
+        ((F.col("o.cents") + F.col("i.cents")) / 100).alias("price"),
+        F.col("o.airport_change").alias("outbound_airport_change"),
+        F.col("i.airport_change").alias("return_airport_change"),
+        "o.lookup",
+    )
 
 
 def round_trip_candidates(options: DataFrame, k: int = 3) -> DataFrame:

@@ -70,16 +70,9 @@ def serp_offers(payloads: DataFrame) -> DataFrame:
 
 def wanted_options(options: DataFrame, searches: DataFrame) -> DataFrame:
     """One-way options that honour their search: nonstop flights if it asks for them, within its windows."""
-
-    def wanted(direction: str, leg: str) -> DataFrame:
-        side = options.where(F.col("direction") == direction).select(
-            "*", F.lit("skiplagged").alias("site"),
-            *[F.col(f"leg.{c}").alias(f"{leg}_{c}") for c in ("stops", "depart", "arrive")],
-        )
-        return offers.filter_constraints(side, searches, leg).select(options.columns)
-
-    nonstop = ~F.coalesce(F.col("nonstop_only"), F.lit(False)) | F.coalesce(F.col("leg.stops") == 0, F.lit(True))
-    return wanted("outbound", "outbound").unionByName(wanted("inbound", "return")).where(nonstop)
+    flights = options.select("*", "leg.stops", "leg.depart", "leg.arrive")
+    nonstop = ~F.coalesce("nonstop_only", F.lit(False)) | F.coalesce(F.col("stops") == 0, F.lit(True))
+    return oneway.wanted_flights(flights.where(nonstop), searches).select(options.columns)
 
 
 def one_way_offers(payloads: DataFrame, metros: DataFrame, rates: DataFrame, searches: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.payloads import fli, kayak, oneway, summaries
+from farelake.operators.payloads import fli, kayak, oneway, price_levels, summaries
 from farelake.sources.tables import read_table
 
 
@@ -54,6 +54,16 @@ def run_merge_cheapest_pairs(spark: SparkSession, root: str) -> DataFrame:
     return oneway.merge_cheapest_pairs(pairs, oneway.round_trip_tickets(payloads, metros))
 
 
+def build_one_way_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Round trips from one-way fares, without unusable flights and those outside the search's windows."""
+    return oneway.one_way_trips(*(read_table(spark, root, name) for name in ("payloads", "searches", "metros")))
+
+
+def source_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    """What flight-search sources say of a search's prices (low, typical, high), and how often."""
+    return price_levels.price_levels(read_table(spark, root, "payloads"))
+
+
 def run_pair_fli_legs(spark: SparkSession, root: str) -> DataFrame:
     return fli.pair_fli_legs(read_table(spark, root, "payloads")).select(*fli.PAIR_FLI_LEGS_COLUMNS)
 

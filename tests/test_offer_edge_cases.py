@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farelake.operators import offers
 from farelake.operators.payloads import itineraries, kayak, legs, oneway
@@ -14,27 +13,17 @@ from farelake.schemas import FARES_SCHEMA
 
 def test_leg_summary_with_airport_change(spark):
     """Flights of 210 and 780 min, landing JFK 10:30 and leaving LGA 12:00: one stop, 90 min, a change, 1,080 min."""
-    seg = T.StructType(legs.SEGMENT_TYPE.fields)
-    leg_type = legs.LEG_TYPE
-    flights = [
-        {"airline": "A1", "from_airport": "SFO", "to_airport": "JFK", "depart": dt.datetime(2027, 1, 8, 4, 0),
-         "arrive": dt.datetime(2027, 1, 8, 10, 30), "duration_min": 210, "cabin": "Economy"},
-        {"airline": "A2", "from_airport": "LGA", "to_airport": "LHR", "depart": dt.datetime(2027, 1, 8, 12, 0),
-         "arrive": dt.datetime(2027, 1, 9, 1, 0), "duration_min": 780, "cabin": "Premium"},
-    ]
-    flights = [{f.name: x.get(f.name) for f in seg.fields} for x in flights]
-    empty_leg = {f.name: None for f in leg_type.fields}
-    row = {
-        "site": "serpapi", "origin": "SFO", "destination": "LON", "depart_date": dt.date(2027, 1, 8),
-        "return_date": dt.date(2027, 1, 15), "price": 800.0, "currency": "USD",
-        "outbound": dict(empty_leg, segments=flights), "inbound": dict(empty_leg, segments=[]),
-    }
-    schema = T.StructType([
-        T.StructField("site", T.StringType()), T.StructField("origin", T.StringType()),
-        T.StructField("destination", T.StringType()), T.StructField("depart_date", T.DateType()),
-        T.StructField("return_date", T.DateType()), T.StructField("price", T.DoubleType()),
-        T.StructField("currency", T.StringType()), T.StructField("outbound", leg_type), T.StructField("inbound", leg_type),
-    ])
+    day = dt.datetime(2027, 1, 8)
+
+    def hop(start, leaves, end, lands, minutes, airline, cabin):
+        return (start, day + dt.timedelta(hours=leaves)), (end, day + dt.timedelta(hours=lands)), minutes, airline, None, None, cabin
+
+    hops = [hop("SFO", 4, "JFK", 10.5, 210, "A1", "Economy"), hop("LGA", 12, "LHR", 25, 780, "A2", "Premium")]
+    row = ("serpapi", "SFO", "LON", dt.date(2027, 1, 8), dt.date(2027, 1, 15), 800.0, "USD", (hops, None), ([], None))
+    schema = (
+        "site string, origin string, destination string, depart_date date, return_date date, price double, currency string, "
+        f"outbound {legs.JOURNEY}, inbound {legs.JOURNEY}"
+    )
     out = legs.summarize_legs(spark.createDataFrame([row], schema)).collect()[0]
     assert out["outbound_stops"] == 1 and out["outbound_layover_min"] == 90
     assert out["outbound_airport_change"] is True and out["outbound_duration_min"] == 1080

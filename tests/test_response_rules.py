@@ -134,3 +134,30 @@ def test_one_way_options_tell_airport_changes_and_carry_lookup_data(spark):
     leg = row["leg"]
     assert (leg["airline"], leg["stops"], leg["airport_change"], leg["layover_airports"]) == ("Air X", 1, True, "CCC")
     assert (leg["layover_min"], leg["duration_min"]) == (120, 240)
+
+
+def test_one_way_trips_pair_what_is_left_after_dropping_flights(spark):
+    def flight(start, end, day, hour, via=None, count=2):
+        def segment(a, b, at):
+            ends = ({"airport": x, "time": f"{day}T{h:02}:00:00-05:00"} for x, h in ((a, at), (b, at + 1)))
+            return dict(zip(("departure", "arrival"), ends, strict=True), airline="XX", duration=3600)
+
+        return {"count": count, "segments": [segment(start, via[0], hour), segment(via[1], end, hour + 2)] if via else [segment(start, end, hour)]}
+
+    flights = {
+        "o1": flight("AAA", "BBB", OUT, 8, via=("CCC", "DDD")), "o2": flight("AAA", "BBB", OUT, 9, via=("CCC", "CCC")),
+        "hidden": flight("AAA", "BBB", OUT, 9, via=("CCC", "CCC"), count=1), "unpriced": flight("AAA", "BBB", OUT, 9),
+        "early": flight("BBB", "AAA", BACK, 6), "noon": flight("BBB", "AAA", BACK, 12), "late": flight("BBB", "AAA", BACK, 13),
+    }
+    outbound = [("o2", 6000, 9000, "dear"), ("o1", 6000, None, "no ticket"), ("o2", 6500, 8000, "cheap"), ("hidden", 100, None, None), ("unpriced", None, 50, "x")]
+    inbound = [("late", 3000, None, None), ("early", 1000, None, None), ("noon", 3000, None, None)]
+    names = ("flight", "one_way_price", "min_round_trip_price", "data")
+    body = {"flights": flights, "itineraries": {side: [dict(zip(names, o, strict=True)) for o in listed] for side, listed in (("outbound", outbound), ("inbound", inbound))}}
+    search = {"site": "skiplagged", "origin": "AAA", "destination": "BBB", "depart_date": OUT, "return_date": BACK, "return_takeoff": (600, 1439)}
+    searches = spark.createDataFrame([tuple(search.get(f.name) for f in SEARCHES_SCHEMA.fields)] * 2, SEARCHES_SCHEMA)
+    metros = spark.createDataFrame([], TABLE_SCHEMAS["metros"])
+    rows = oneway.one_way_trips(_payloads(spark, "skiplagged", body), searches, metros).collect()
+    # Of equal fares, the flight listed first is the cheapest: o2 and late.
+    assert sorted(tuple(r)[2:] for r in rows) == [
+        ("o1", "late", 90.0, True, None, None), ("o2", "late", 90.0, False, None, "cheap"), ("o2", "noon", 90.0, False, None, "cheap")
+    ]
