@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from farelake.functions.time import instant_to_wall_clock
 from farelake.operators import history, offers
 from farelake.operators.payloads import fli, itineraries, kayak, legs, oneway, summaries
-from farelake.schemas import FARE_COLUMNS, OFFER_COLUMNS, SEARCHES_SCHEMA, WINDOW_COLUMNS
+from farelake.schemas import FARE_COLUMNS, FARES_SCHEMA, OFFER_COLUMNS, SEARCHES_SCHEMA, WINDOW_COLUMNS
 from farelake.session import scratch_dir
 from farelake.sources.lake import replace_searches, scan_snapshots
+from farelake.sources.legacy import backfill_legacy_csv
 from farelake.sources.tables import read_table
 
 SITES = ("kayak", "serpapi", "searchapi", "skiplagged", "opodo", "flightpowers", "fli", "apify_google")
@@ -180,6 +181,18 @@ def run_ingest_apify_payloads(spark: SparkSession, root: str) -> DataFrame:
     return ingest(spark, root, ("apify_google",))
 
 
+def import_exports(spark: SparkSession, folders: list[str], history_lake: str) -> DataFrame:
+    """Load old offer exports into the history lake, each file by its own header; returns their rows.
+
+    Searches that the files hold replace the same ones in the lake, so loading a folder again changes nothing.
+    """
+    staging = scratch_dir(spark, "import-staging")
+    backfill_legacy_csv(spark, folders).write.parquet(f"{staging}/incoming")
+    incoming = spark.read.schema(FARES_SCHEMA).parquet(f"{staging}/incoming")
+    replace_searches(incoming, history_lake, f"{staging}/merged")
+    return incoming
+
+
 def track_daily_snapshot(spark: SparkSession, root: str, history_lake: str, day: str | None = None) -> DataFrame:
     """The daily track job: one day's responses of every source merged into the history lake.
 
