@@ -55,5 +55,6 @@ def test_finds_every_passage_whole_with_the_first_document_that_holds_it(make_do
                 run[2] += 1
             else:
                 expected.append(run := [i, at, 180, held[0]])
-    rows = repeated_passages(make_docs(texts)).collect()
-    assert sorted(map(list, rows)) == expected
+    docs = make_docs(texts)
+    assert sorted(map(list, repeated_passages(docs).collect())) == expected
+    assert sorted(map(list, repeated_passages(docs, crowd=2).collect())) == expected
