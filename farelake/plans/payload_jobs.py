@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.payloads import fli, kayak, oneway, price_levels, summaries
+from farelake.operators.payloads import fields, fli, kayak, oneway, price_levels, summaries
 from farelake.sources.tables import read_table
 
 
@@ -64,6 +64,11 @@ def source_price_levels(spark: SparkSession, root: str) -> DataFrame:
     return price_levels.price_levels(read_table(spark, root, "payloads"))
 
 
+def payload_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the archived responses with its types, how often it came, and its first and last day."""
+    return fields.field_history(read_table(spark, root, "payloads"))
+
+
 def run_pair_fli_legs(spark: SparkSession, root: str) -> DataFrame:
     return fli.pair_fli_legs(read_table(spark, root, "payloads")).select(*fli.PAIR_FLI_LEGS_COLUMNS)
 
