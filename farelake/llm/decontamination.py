@@ -205,15 +205,16 @@ def benchmark_passages(
     reported; a repeated item once. Items without an id are searched too and have a null ``item_id``. Without documents or items there are no rows.
     """
     spark, found = docs.sparkSession, None
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    # As text, ids stay exact in pandas beside a null one.
+    texts = docs.select(F.col("doc_id").cast("long").cast("string"), F.col("text").cast("binary"))
     for items in item_blocks(benchmark, block_bytes):
         index = spark.sparkContext.broadcast(ItemIndex(items, similarity, recall))
 
         def run(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in slices(batches):
-                ids = batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None)
+                ids = [None if i is None else int(i) for i in batch["doc_id"]]
                 found = index.value.search(batch["text"].tolist())
-                rows = [(ids.iloc[text], *passage) for text, *passage in found]
+                rows = [(ids[text], *passage) for text, *passage in found]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "edits", "item_words"], dtype=object)
 
         block = texts.mapInPandas(run, MATCHES)

@@ -172,7 +172,8 @@ def score_texts(
     """
     spark = docs.sparkSession
     held_out = ~F.coalesce(learn_from, F.lit(False))
-    rows = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("binary"))
+    # As text, ids stay exact in pandas beside a null one.
+    rows = docs.select(F.col("doc_id").cast("long").cast("string"), held_out.alias("held_out"), F.col("text").cast("binary"))
     counts = saved(ngram_counts(rows.where("not held_out")), "ngrams")
     words = counts.where("words = 1")
     types, tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()

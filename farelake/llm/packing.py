@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from farelake.llm.tables import saved, slices
 from farelake.llm.tokens import encode
 
-TOKENS = "doc_id long, queue int, part int, ahead long, doc_tokens long, ids binary"
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+# Ids are text here: pandas turns whole numbers beside a null one into floats.
+TOKENS = "doc_id string, queue int, part int, ahead long, doc_tokens long, ids binary"
+PIECES = "doc_id string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class Rounds:
@@ -64,12 +65,13 @@ class Rounds:
         return guess
 
 
-def source_queues(docs: DataFrame, most: int = 64) -> list[str]:
-    """The sources with a queue of their own: those with most documents, one fewer than ``most``.
+def source_queues(docs: DataFrame, most: int = 1024) -> list[str]:
+    """The sources with a queue of their own: those with most text, one fewer than ``most``.
 
     The others share the last queue, so a corpus may have any number of sources.
     """
-    ranked = docs.where(F.col("source").isNotNull()).groupBy("source").count().orderBy(F.desc("count"), "source")
+    known = docs.where(F.col("source").isNotNull()).groupBy("source")
+    ranked = known.agg(F.sum(F.octet_length("text")).alias("bytes")).orderBy(F.desc_nulls_last("bytes"), "source")
     return [row["source"] for row in ranked.limit(most - 1).collect()]
 
 
@@ -84,11 +86,11 @@ def tokenized(docs: DataFrame, tokenizer: str, queues: list[str], end: int) -> D
             rows = []
             for doc_id, text, source in zip(batch["doc_id"], batch["text"], batch["source"], strict=True):
                 ids, queue = encode(tokenizer, text or "") + last, number.get(source, len(queues))
-                rows.append((None if pd.isna(doc_id) else int(doc_id), queue, part, ahead[queue], len(ids) // 4, ids))
+                rows.append((doc_id, queue, part, ahead[queue], len(ids) // 4, ids))
                 ahead[queue] += len(ids) // 4
             yield pd.DataFrame(rows, columns=["doc_id", "queue", "part", "ahead", "doc_tokens", "ids"], dtype=object)
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "source").mapInPandas(run, TOKENS)
+    return docs.select(F.col("doc_id").cast("long").cast("string"), "text", "source").mapInPandas(run, TOKENS)
 
 
 def cut(rounds: Rounds, size: int, queue: int, first: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -173,6 +175,7 @@ def pack(
                 )
 
     pieces = queued.select("queue", "base", "ahead", "doc_id", "doc_tokens", "ids").mapInPandas(run, PIECES)
+    pieces = pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
     short = total % size
     last = short if short and short & (short - 1) == 0 else size
     is_last = F.col("sequence_id") == total // size

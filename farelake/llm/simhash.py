@@ -45,8 +45,9 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": [fingerprint(t, shingle) for t in batch["text"]]})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInPandas(run, "doc_id long, fingerprint long")
+    # As text, ids stay exact in pandas beside a null one.
+    texts = docs.select(F.col("doc_id").cast("long").cast("string"), F.col("text").cast("binary"))
+    return texts.mapInPandas(run, "doc_id string, fingerprint long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def segments(count: int) -> list[tuple[int, int]]:
@@ -85,23 +86,24 @@ def near_groups(prints: DataFrame, max_bits: int = 2, block: int = 256) -> DataF
     """``fingerprint`` and ``component_id`` for fingerprints that link with another one.
 
     Fingerprints that differ in ``max_bits`` bits or fewer (below 32) link; ``component_id`` is
-    the smallest ``doc_id`` reachable. Copies are one row here, and large buckets are compared in blocks.
+    the smallest ``doc_id`` reachable, also through rows without an id. Copies are one row here, and large buckets are compared in blocks.
     """
-    texts = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null"), "simhash")
-    keyed = texts.select("doc_id", "fingerprint", F.explode(ring_keys(F.col("fingerprint"), max_bits)).alias("key"))
-    keyed = keyed.select("doc_id", "fingerprint", "key.*")
+    texts = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "simhash")
+    keyed = texts.select("fingerprint", F.explode(ring_keys(F.col("fingerprint"), max_bits)).alias("key")).select("fingerprint", "key.*")
     key = ["segment", "half", "own", "next"]
 
     def compare(rows: pd.DataFrame, i: np.ndarray, j: np.ndarray) -> pd.DataFrame:
-        bits, ids = rows["fingerprint"].to_numpy().view(np.uint64), rows["doc_id"].to_numpy()
+        prints = rows["fingerprint"].to_numpy()
+        bits = prints.view(np.uint64)
         near = near_pairs(bits[i] ^ bits[j], rows["segment"].to_numpy()[i], max_bits)
         label = smallest_linked(len(rows), i[near], j[near])
         linked = np.flatnonzero(label != np.arange(len(rows)))
-        return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]]})
+        return pd.DataFrame({"a": prints[linked], "b": prints[label[linked]]})
 
     links = compare_buckets(in_blocks(keyed, key, "fingerprint", block), key, compare, "a long, b long")
-    groups = component_ids(links).withColumnRenamed("node", "doc_id")
-    return texts.join(groups, "doc_id").select("fingerprint", F.col("component").alias("component_id"))
+    groups = texts.join(component_ids(links).withColumnRenamed("node", "fingerprint"), "fingerprint")
+    firsts = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return groups.join(firsts, "component").select("fingerprint", "component_id")
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from functools import cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split pattern of byte-level BPE vocabularies of the 50k family.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -31,6 +33,17 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def load_tokenizer(path: str) -> Tokenizer:
+    """The vocabulary as its own, slower library reads it."""
+    return Tokenizer.from_file(path)
+
+
 def encode(path: str, text: str) -> bytes:
     """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-    return load_encoding(path).encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    try:
+        ids = load_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The fast encoder's pattern gives up on about a million white space characters in a row.
+        ids = np.array(load_tokenizer(path).encode(text, add_special_tokens=False).ids)
+    return ids.astype("<u4").tobytes()

@@ -14,10 +14,11 @@ def test_language_of_held_out_texts(make_docs, odd_texts):
     sounds = {"aa": ["ka", "tol", "mi"], "bb": ["sch", "ung", "er"], "cc": ["é", "eau", "ou"]}
     langs = [rng.choice([*sounds]) for _ in range(400)]
     texts = [" ".join("".join(rng.choices(sounds[g], k=3)) for _ in range(40)) for g in langs]
+    odd_texts = [*odd_texts, "½ ² ① 7"]
     docs = make_docs([*texts, *odd_texts], [*langs, *[None] * len(odd_texts)])
     rows = {r["doc_id"]: r for r in identify_languages(docs, F.col("doc_id") % 3 != 0).collect()}
     assert np.mean([rows[i]["lang_pred"] == langs[i] for i in range(0, 400, 3)]) > 0.97
-    assert all(rows[400 + i]["lang_pred"] == "und" and rows[400 + i]["score"] == 0 for i in (0, 1, 2, 3, 6))
+    assert all(rows[400 + i]["lang_pred"] == "und" and rows[400 + i]["score"] == 0 for i in (0, 1, 2, 3, 6, 11))
     assert all(0 <= r["score"] <= 1 for r in rows.values())
     assert {r["lang_pred"] for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
     assert identify_languages(docs.limit(0), F.lit(True)).count() == 0

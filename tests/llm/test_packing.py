@@ -34,3 +34,18 @@ def test_every_sequence_has_the_proportions_of_the_corpus(make_docs, words):
 
 def test_no_documents(make_docs):
     assert pack(make_docs(["a"]).limit(0), PATH).count() == 0
+
+
+def test_two_hundred_sources_keep_their_proportions(spark, words):
+    rows = [(i, " ".join(words[i % 50 : i % 50 + 60]), f"s{i % 200}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4, "source")
+    found = pack(docs, PATH, size=8192).join(docs.select("doc_id", "source"), "doc_id").toPandas()
+    shares = found.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum").iloc[:-1]
+    spread = shares.fillna(0).max() - shares.fillna(0).min()
+    # The few sources whose turn falls on the border of sequences may give it to either side.
+    assert shares.shape[1] == 200 and spread.quantile(0.9) <= 8 and spread.max() <= 2 * shares.stack().median() + 8
+
+
+def test_millions_of_spaces(make_docs):
+    rows = pack(make_docs(["a" + " " * 5_000_000 + "b", "a b"]), PATH, size=1 << 16).drop("ids").toPandas()
+    assert rows.groupby("doc_id")["length"].sum().tolist() == [5_000_002, 3]

@@ -51,3 +51,9 @@ def test_odd_texts(make_docs, odd_texts):
     kept = {r["doc_id"] for r in keep_first(docs).collect()}
     assert kept == {r["component_id"] for r in rows.values()}
     assert simhash_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_link_others(spark):
+    rows = spark.createDataFrame([(5, 0), (None, 3), (9, 15), (None, 1 << 40), (None, 3 << 40)], "doc_id long, fingerprint long")
+    found = {r["fingerprint"]: r["component_id"] for r in near_groups(rows, 2).collect()}
+    assert found == {0: 5, 3: 5, 15: 5, 1 << 40: None, 3 << 40: None} or found == {f: 5 for f in (0, 3, 15, 1 << 40, 3 << 40)}
