@@ -59,7 +59,7 @@ def cross_polytope(x: np.ndarray, tables: int, hashes: int) -> np.ndarray:
 
 
 def hashed(vectors: DataFrame, tables: int, hashes: int) -> DataFrame:
-    """Unit vectors in double precision with their bucket codes; unusable vectors are left out."""
+    """Unit vectors in double precision with their bucket codes; ``vectors`` must be usable."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -70,11 +70,17 @@ def hashed(vectors: DataFrame, tables: int, hashes: int) -> DataFrame:
                 x = x / np.abs(x).max(axis=1, keepdims=True)
                 x /= np.sqrt((x * x).sum(axis=1, keepdims=True))
                 codes = cross_polytope(x, tables, hashes).reshape(len(at), -1)
-                yield pd.DataFrame({"vec_id": batch["vec_id"].to_numpy()[at], "size": size, "unit": list(x), "codes": list(codes)})
+                ids, copies = (batch[c].to_numpy()[at] for c in ("vec_id", "copies"))
+                yield pd.DataFrame({"vec_id": ids, "copies": copies, "size": size, "unit": list(x), "codes": list(codes)})
 
-    usable = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    found = vectors.where(usable & F.exists("embedding", lambda v: v != 0) & F.col("vec_id").isNotNull())
-    return found.mapInPandas(run, "vec_id long, size int, unit array<double>, codes array<long>")
+    return vectors.mapInPandas(run, "vec_id long, copies long, size int, unit array<double>, codes array<long>")
+
+
+def distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """Each different usable ``embedding`` once, with the smallest ``vec_id`` that has it and its number of ``copies``."""
+    finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    usable = vectors.where(finite & F.exists("embedding", lambda v: v != 0) & F.col("vec_id").isNotNull())
+    return usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
 
 
 def near_vectors(
@@ -85,7 +91,8 @@ def near_vectors(
     Vectors that share a bucket are compared, and link at ``min_cosine`` or more, in double
     precision; ``n_links`` counts them, ``component_id`` is the smallest id reachable and
     ``kept`` marks it. A pair that shares several buckets counts in the first of them only.
-    Large buckets are compared in blocks.
+    Equal vectors are compared as one and counted as many, so the work doesn't grow with the
+    square of their number. Large buckets are compared in blocks.
 
     Null, empty and zero vectors and those with a null or non-finite component link with
     nothing, nor do vectors of different lengths. Rows that repeat an id are one vector, the
@@ -93,8 +100,9 @@ def near_vectors(
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     vectors = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    placed = saved(hashed(vectors, tables, hashes), "vectors")
-    keyed = placed.select("vec_id", "size", "unit", "codes", F.explode(F.array_distinct("codes")).alias("code"))
+    different = saved(distinct_vectors(vectors), "distinct-vectors")
+    placed = saved(hashed(different, tables, hashes), "vectors")
+    keyed = placed.select("vec_id", "copies", "size", "unit", "codes", F.explode(F.array_distinct("codes")).alias("code"))
 
     def compare(rows: pd.DataFrame, i: np.ndarray, j: np.ndarray) -> pd.DataFrame:
         ids = rows["vec_id"].to_numpy()
@@ -117,7 +125,9 @@ def near_vectors(
                 first = np.where(a == b, np.minimum(first, a), first)
         i, j = i[first == own[i]], j[first == own[i]]
         label = smallest_linked(len(rows), i, j)
-        n = np.bincount(i, minlength=len(rows)) + np.bincount(j, minlength=len(rows))
+        copies, n = rows["copies"].to_numpy(), np.zeros(len(rows), dtype=np.int64)
+        np.add.at(n, i, copies[j])
+        np.add.at(n, j, copies[i])
         return pd.DataFrame({"vec_id": ids, "linked": ids[label], "n": n})[n > 0]
 
     blocks = in_blocks(keyed, ["code", "size"], "vec_id", block)
@@ -125,8 +135,13 @@ def near_vectors(
     counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     groups = component_ids(links.select(F.col("vec_id").alias("a"), F.col("linked").alias("b")))
     found = counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    found = different.join(found, "vec_id", "left").select(
+        "embedding",
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component"),
+    )
     component = F.coalesce("component", "vec_id")
-    return vectors.select("vec_id").join(found, "vec_id", "left").select(
+    return vectors.join(found, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
