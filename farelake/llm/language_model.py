@@ -24,6 +24,12 @@ from farelake.llm.tables import saved, slices
 END = xxhash.xxh64_intdigest(b"", 1)
 PROBES = 4
 BITS_PER_ENTRY = 8
+# More levels than any count has, true or by false hits.
+LEVELS = 120
+# The part of each word's known next words that goes to all words instead.
+DISCOUNT = 0.4
+# How far pairs are trusted against false hits of the filter: see `smoothed`.
+TRUST = 0.3
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -45,35 +51,50 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
 
 
 class Filter(NamedTuple):
-    """``parts`` hold the bits of ``segments`` segments, as many each; ``base`` is the ratio of levels."""
+    """``parts`` hold the bits of ``segments`` segments, as many each.
+
+    ``base`` is the ratio of levels. A key that wasn't put in is found with a chance of ``false_hit`` at each level.
+    """
 
     parts: list[Broadcast]
     segments: int
     base: float
+    false_hit: float
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key, rounded down to its level; 0 if it isn't held."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key's count; 0 if it isn't held."""
         unique, place = np.unique(keys, return_inverse=True)
-        part, segment = np.divmod((unique % np.uint64(self.segments)).astype(np.int64), self.segments // len(self.parts))
-        counts = np.zeros(len(unique))
+        segment = (unique % np.uint64(self.segments)).astype(np.min_scalar_type(self.segments))
+        # Probes of one segment follow each other, so its bits stay in the processor's cache.
+        order, each = np.argsort(segment, kind="stable"), self.segments // len(self.parts)
+        ends = np.searchsorted(segment[order], np.arange(0, self.segments + 1, each))
+        levels = np.zeros(len(unique), dtype=np.int64)
         for n, held in enumerate(self.parts):
-            mine = np.flatnonzero(part == n)
+            mine = order[ends[n] : ends[n + 1]]
             for alive in np.array_split(mine, len(mine) // (1 << 17) + 1):
                 level = 1
-                while len(alive := alive[probe(held.value, segment[alive], unique[alive], level)]):
-                    counts[alive] = self.base ** (level - 1)
+                while len(alive := alive[probe(held.value, segment[alive] % each, unique[alive], level)]):
+                    levels[alive] = level
                     level += 1
             if len(self.parts) > 1:
                 # A broadcast keeps what it has read; without it, the next use reads the local file again.
                 del held._value
-        return counts[place]
+        return levels[place]
+
+    def least(self, levels: np.ndarray) -> np.ndarray:
+        """The smallest count of these levels, 0 for level 0."""
+        return np.where(levels > 0, np.ceil(self.base ** (levels - 1.0) - 1e-6), 0)
+
+    def most(self, levels: np.ndarray) -> np.ndarray:
+        """The largest count of these levels, 0 for level 0."""
+        return np.ceil(self.base**levels - 1e-6) - 1
 
 
 def probe(bits: np.ndarray, segment: np.ndarray, keys: np.ndarray, level: int) -> np.ndarray:
     """Whether each key was put into its segment, a row of ``bits``, for ``level``."""
-    alive = np.arange(len(keys))
-    for place in places(keys, level, bits.shape[1] * 8):
-        at = place[alive]
+    alive, (start, step) = np.arange(len(keys)), steps(keys, level)
+    for n in range(PROBES):
+        at = bit(start[alive], step[alive], n, bits.shape[1] * 8)
         hit = bits[segment[alive], at >> 3] >> (at & 7).astype(np.uint8) & 1
         alive = alive[hit.astype(bool)]
     found = np.zeros(len(keys), dtype=bool)
@@ -81,11 +102,15 @@ def probe(bits: np.ndarray, segment: np.ndarray, keys: np.ndarray, level: int) -
     return found
 
 
-def places(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    """The bits of a segment of ``size`` bits that stand for each key at ``level``."""
-    one = mixed(keys + np.uint64(level))
-    two = mixed(one) | np.uint64(1)
-    return (((one + np.uint64(i) * two) % np.uint64(size)).astype(np.int64) for i in range(PROBES))
+def steps(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes of each key start at ``level``, and how far they are apart."""
+    start = mixed(keys + np.uint64(level))
+    return start, mixed(start) | np.uint64(1)
+
+
+def bit(start: np.ndarray, step: np.ndarray, n: int, size: int) -> np.ndarray:
+    """The bit of probe ``n`` in a segment of ``size`` bits, fewer than 2^32."""
+    return ((start + np.uint64(n) * step >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
@@ -102,14 +127,18 @@ def ngram_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("words", "key").agg(F.sum("count").alias("count"))
 
 
+def level_of(count: str, base: float) -> Column:
+    """The level of a count on a scale where each level is ``base`` times the one before; 1 has level 1."""
+    return F.floor(F.log(base, F.col(count)) + 1e-9).cast("int") + 1
+
+
 def build_filter(counts: DataFrame, base: float, segment_entries: int, part_segments: int) -> Filter:
     """The filter of all ``counts``, each segment made by one task.
 
     A segment has about ``segment_entries`` entries at most; ``part_segments``, a power of two, are sent at once.
     """
     spark = counts.sparkSession
-    level = F.floor(F.log(base, F.col("count")) + 1e-9).cast("int") + 1
-    held = counts.select("key", level.alias("level"))
+    held = counts.select("key", level_of("count", base).alias("level"))
     entries = held.agg(F.sum("level")).first()[0] or 0
     # Keys are unsigned 64-bit numbers held as signed ones; a power of two divides 2^64, so the remainder is the same.
     segments = 1 << (entries // segment_entries).bit_length()
@@ -118,33 +147,60 @@ def build_filter(counts: DataFrame, base: float, segment_entries: int, part_segm
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         bits, keys, levels = np.zeros(size, dtype=bool), rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy()
         for level in range(1, levels.max() + 1):
-            for place in places(keys[levels >= level], level, size):
-                bits[place] = True
-        return pd.DataFrame({"segment": rows["segment"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+            start, step = steps(keys[levels >= level], level)
+            for n in range(PROBES):
+                bits[bit(start, step, n, size)] = True
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        return pd.DataFrame({"segment": rows["segment"][:1], "full": bits.mean(), "bits": [packed]})
 
     segment = F.pmod("key", F.lit(segments)).cast("int")
-    filled = held.withColumn("segment", segment).groupBy("segment").applyInPandas(fill, "segment int, bits binary")
+    filled = held.withColumn("segment", segment).groupBy("segment").applyInPandas(fill, "segment int, full double, bits binary")
     filled, parts, each = saved(filled, "filter"), [], min(segments, part_segments)
     for first in range(0, segments, each):
         bits = np.zeros((each, size // 8), dtype=np.uint8)
         for row in filled.where(F.col("segment").between(first, first + each - 1)).collect():
             bits[row["segment"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
         parts.append(spark.sparkContext.broadcast(bits))
-    return Filter(parts, segments, base)
+    full = filled.agg(F.max("full")).first()[0] or 0.0
+    return Filter(parts, segments, base, full**PROBES)
+
+
+def single_words(words: DataFrame, mass: int, base: float) -> np.ndarray:
+    """The add-one probability of a word by its level: that of an average training word of the level."""
+    means = words.groupBy(level_of("count", base).alias("level")).agg(F.avg("count")).collect()
+    counts = np.concatenate([[0.0], base ** np.arange(LEVELS - 1.0)])
+    for level, mean in means:
+        counts[level] = mean
+    return (counts + 1) / mass
 
 
-def log_probabilities(texts: list[np.ndarray], model: Filter, mass: int, prior: float) -> np.ndarray:
-    """The log10 probability of each text's tokens: pairs of words, smoothed by single words.
+def smoothed(
+    word: np.ndarray, pair: np.ndarray, before: np.ndarray, model: Filter, single: np.ndarray, prior: float
+) -> np.ndarray:
+    """The probability of words after others, by the levels of the words, the pairs and the words before.
 
-    ``mass`` is what the counts of single words, each with one added, come to.
+    Counts of pairs are smoothed by the probabilities of ``single`` words, which weigh as much as ``prior``
+    occurrences and the discount on all pairs. The probabilities of all words after one add up to 1 at most:
+    counts of pairs are rounded down, that of the word before is rounded up, and false hits have a bound.
+
+    Of the many pairs that never occurred some are found in the filter, the fewer the higher the level. So a
+    pair of level n counts for no more than ``TRUST * prior`` times its word's probability times
+    ``(TRUST / false_hit) ** n``. Over all words and levels, false hits then add up to the ``false`` below.
     """
+    chance = single[np.minimum(word, LEVELS - 1)]
+    trusted = TRUST * prior * chance * max(1.0, TRUST / max(model.false_hit, 1e-6)) ** np.minimum(pair, 30)
+    seen = np.where(pair > 0, np.minimum(model.least(np.minimum(pair, np.minimum(word, before))), trusted), 0)
+    total, false = model.most(before), prior * TRUST * TRUST / (1 - TRUST) if model.false_hit else 0.0
+    return ((1 - DISCOUNT) * seen + (prior + DISCOUNT * total) * chance) / (total + prior + false)
+
+
+def log_probabilities(texts: list[np.ndarray], model: Filter, single: np.ndarray, prior: float) -> np.ndarray:
+    """The log10 probability of each text's tokens, each after the one before it."""
     tokens = np.concatenate(texts)
-    known, pairs = np.split(model.counts(np.concatenate([tokens, pairs_of(tokens)])), 2)
-    single = (known + 1) / mass
+    word, pair = np.split(model.levels(np.concatenate([tokens, pairs_of(tokens)])), 2)
     # Every text ends with the end token, so the token before a first word is an end too.
-    context = np.concatenate([known[-1:], known[:-1]])
-    logs = np.log10((np.minimum(pairs, context) + prior * single) / (context + prior))
-    return np.add.reduceat(logs, np.cumsum([0, *map(len, texts[:-1])]))
+    before = np.concatenate([word[-1:], word[:-1]])
+    return np.add.reduceat(np.log10(smoothed(word, pair, before, model, single, prior)), np.cumsum([0, *map(len, texts[:-1])]))
 
 
 def score_texts(
@@ -152,7 +208,7 @@ def score_texts(
     learn_from: Column,
     frequent_share: float = 2.0**-18,
     base: float = 1.4,
-    prior: float = 1000.0,
+    prior: float = 300.0,
     segment_entries: int = 1 << 20,
     part_segments: int = 64,
 ) -> DataFrame:
@@ -178,7 +234,7 @@ def score_texts(
     words = counts.where("words = 1")
     types, tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
     mass = tokens + types + 1
-    model = build_filter(counts, base, segment_entries, part_segments)
+    model, single = build_filter(counts, base, segment_entries, part_segments), single_words(words, mass, base)
 
     frequent_from = max(1.0, tokens * frequent_share)
     frequent = words.where(F.col("count") >= frequent_from).select("key", "count").toPandas()
@@ -191,7 +247,7 @@ def score_texts(
         keys, exact = table.value
         for batch in slices(batches, 4 << 20):
             found, texts = [], [tokens_of(text) for text in batch["text"]]
-            scores = log_probabilities(texts, model, mass, prior)
+            scores = log_probabilities(texts, model, single, prior)
             for doc_id, held_out, text, score in zip(batch["doc_id"], batch["held_out"], texts, scores, strict=True):
                 at = np.searchsorted(keys, text)
                 count = np.where(keys[at] == text, exact[at], 0)

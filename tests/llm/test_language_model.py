@@ -1,10 +1,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm.language_model import score_texts
+from farelake.llm.language_model import build_filter, mixed, ngram_counts, score_texts, single_words, smoothed, tokens_of
 
 
 def test_exact_counts_and_better_scores_than_single_words(make_docs, words, odd_texts):
@@ -38,3 +39,24 @@ def test_nothing_to_learn_from(make_docs):
     rows = score_texts(make_docs(["a b", None]), F.lit(False)).collect()
     assert all(r["score"] == r["base_score"] == 0 and r["n_known"] == 0 for r in rows)
     assert score_texts(make_docs(["a"]).limit(0), F.lit(True)).count() == 0
+
+
+def test_probabilities_of_all_words_after_one_add_up_to_one_at_most(make_docs, words):
+    rng = np.random.default_rng(3)
+    often = 1 / np.arange(1, 3001)
+    texts = [" ".join(rng.choice(words, 80, p=often / often.sum())) for _ in range(600)]
+    # One word is always followed by the same one.
+    texts += ["always same " * 40] * 20
+    counts = ngram_counts(make_docs(texts))
+    known = {w.lower() for t in texts for w in t.split()}
+    mass = sum(len(t.split()) + 1 for t in texts) + len(known) + 2
+    for sizes in ((1 << 20, 64), (1 << 12, 4)):
+        model = build_filter(counts, 1.4, *sizes)
+        single = single_words(counts.where("words = 1"), mass, 1.4)
+        tokens = tokens_of(" ".join(sorted(known)).encode())
+        level = model.levels(tokens)
+        for before in ("always", "same", words[0], words[7], words[100], words[2900], "unheard"):
+            key = tokens_of(before.encode())[:1]
+            pair = model.levels(mixed(key + np.uint64(1)) ^ tokens)
+            total = smoothed(level, pair, np.repeat(model.levels(key), len(tokens)), model, single, 300.0).sum()
+            assert 0.5 < total <= 1.01, before
