@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.session import scratch_dir
+from farelake.session import saved as saved
 from farelake.sources.tables import table_path
 
 
@@ -18,18 +18,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the shared checkpoint folder and read back.
-
-    Later steps then start from files that outlive any executor instead of repeating
-    the work before them. The files stay until the folder's owner removes them.
-    """
-    spark = df.sparkSession
-    path = f"{scratch_dir(spark, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def lowest(rows: DataFrame, key: str, most: int) -> DataFrame:
     """At most ``most`` rows, those with the lowest ``key``, a 64-bit hash of the row.
 
