@@ -167,10 +167,12 @@ def cheapest_offer_rows(fares: DataFrame) -> DataFrame:
 
     The group minimum is a partial aggregate joined back on the group key, so the
     join (not a window over a possibly huge group) does the matching and adaptive
-    execution can split a hot group across tasks.
+    execution can split a hot group across tasks.  No price is below the minimum, so
+    ``<=`` matches the same rows as equality, but keeps the price out of the hash: a
+    trip's rows stay together in the shuffle, where they compress well.
     """
     minima = cheapest_series(fares).where(F.col("cheapest").isNotNull())
-    joined = join_null_safe(fares, minima, SERIES_KEY, "inner", F.col("price") == F.col("cheapest"))
+    joined = join_null_safe(fares, minima, SERIES_KEY, "inner", F.col("price") <= F.col("cheapest"))
     return joined.select(*FARE_COLUMNS)
 
 
