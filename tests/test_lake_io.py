@@ -14,7 +14,7 @@ from farelake.operators.history import latest_run
 from farelake.plans.history_jobs import flush_publish_queue, run_pull_published_history
 from farelake.schemas import FARES_SCHEMA, PUBLISH_QUEUE_SCHEMA
 from farelake.sources.export import export_results
-from farelake.sources.lake import publish_snapshot, scan_snapshots, stored_columns
+from farelake.sources.lake import publish_snapshot, replace_searches, scan_snapshots, stored_columns
 from tests.compare import normalised
 
 
@@ -131,3 +131,11 @@ def test_pull_adds_only_missing_searches_and_a_second_one_writes_nothing(spark):
     assert before < after and all(f"snapshot_date={new}" in f for f in after - before)
     assert run_pull_published_history(spark, lake, local).count() == 3
     assert files() == after
+
+
+def test_searches_of_new_days_are_written_without_a_staged_copy(spark, tmp_path):
+    lake, staging = str(tmp_path / "lake"), tmp_path / "staging"
+    for day, copied in ((1, False), (2, False), (2, True)):
+        replace_searches(spark.createDataFrame([_fare(dt.date(2026, 12, day))], FARES_SCHEMA), lake, str(staging))
+        assert staging.exists() == copied
+    assert scan_snapshots(spark, lake).count() == 2
